@@ -288,7 +288,8 @@ def outlier_capping(df: DataFrame, columns: list[str] | None = None, spec: Datas
             aggs += [F.avg(v).alias(f"mb{i}"), F.avg(v).alias(f"ma{i}")]
         else:
             lo, hi = fences
-            capped = F.least(F.greatest(v, F.lit(lo)), F.lit(hi))
+            # greatest/least skip NULL, so the guard keeps a NULL value NULL.
+            capped = F.when(v.isNotNull(), F.least(F.greatest(v, F.lit(lo)), F.lit(hi)))
             aggs += [
                 F.count_if(v < F.lit(lo)).alias(f"l{i}"),
                 F.count_if(v > F.lit(hi)).alias(f"h{i}"),
@@ -321,7 +322,8 @@ def cap_at_fences(df: DataFrame, columns: list[str] | None = None, spec: Dataset
             out.append(col(f.name))
         else:
             v = as_double(f.name, types[f.name])
-            out.append(F.least(F.greatest(v, F.lit(fences[0])), F.lit(fences[1])).alias(f.name))
+            capped = F.least(F.greatest(v, F.lit(fences[0])), F.lit(fences[1]))
+            out.append(F.when(v.isNotNull(), capped).alias(f.name))
     return df.select(*out)
 
 

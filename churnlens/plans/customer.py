@@ -42,7 +42,9 @@ def clean_column_names_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _nan(c: str) -> str:
-    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+    # NaN is recognised by its text form: DuckDB may fold isnan() to false
+    # from Parquet column statistics that leave NaN out.
+    return f"CASE WHEN lower(CAST({c} AS VARCHAR)) = 'nan' THEN NULL ELSE {c} END"
 
 
 # The customer table in DuckDB SQL over the raw sources (views named after the

@@ -92,3 +92,83 @@ FROM customer
 HEAD_ROWS_SQL = f"""{_C}
 SELECT * FROM customer ORDER BY customerid LIMIT 5
 """
+
+# Columns of the customer table by type, as the statements below need them.
+MEASURE_COLUMNS = (
+    "age", "numberofdependents", "zipcode", "latitude", "longitude", "numberofreferrals", "tenureinmonths",
+    "avgmonthlylongdistancecharges", "avgmonthlygbdownload", "monthlycharge", "totalcharges", "totalrefunds",
+    "totalextradatacharges", "totallongdistancecharges", "totalrevenue", "population", "satisfactionscore",
+    "churnvalue", "churnscore", "cltv",
+)
+TEXT_COLUMNS = (
+    "customerid", "gender", "under30", "seniorcitizen", "married", "dependents", "country", "state", "city",
+    "latlong", "quarter_x", "referredafriend", "offer", "phoneservice", "multiplelines", "internetservice",
+    "internettype", "onlinesecurity", "onlinebackup", "deviceprotectionplan", "premiumtechsupport", "streamingtv",
+    "streamingmovies", "streamingmusic", "unlimiteddata", "contract", "paperlessbilling", "paymentmethod",
+    "quarter_y", "satisfactionscorelabel", "customerstatus", "churnlabel", "churnscorecategory", "cltvcategory",
+    "churncategory", "churnreason",
+)
+ALL_COLUMNS = MEASURE_COLUMNS + TEXT_COLUMNS + ("target",)
+
+
+def _long(columns, cast="DOUBLE", nulls=False) -> str:
+    sel = ", ".join(f"CAST({c} AS {cast}) AS {c}" for c in columns)
+    inc = "INCLUDE NULLS " if nulls else ""
+    return f"(SELECT * FROM (SELECT {sel} FROM customer) UNPIVOT {inc}(value FOR column_name IN ({', '.join(columns)})))"
+
+
+TABLE_INFO_SQL = f"""{_C}
+SELECT column_name, count(value) AS n_non_null, count(*) AS n_rows FROM {_long(ALL_COLUMNS, 'VARCHAR', True)}
+GROUP BY column_name
+"""
+
+DESCRIBE_NUMERIC_SQL = f"""{_C}
+SELECT column_name, count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+       quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75,
+       max(value) AS max
+FROM {_long(MEASURE_COLUMNS + ('target',))} GROUP BY column_name
+"""
+
+MISSING_REPORT_SQL = f"""{_C}
+SELECT column_name, count(*) FILTER (WHERE value IS NULL) AS n_missing,
+       round_even(100.0::DOUBLE * (count(*) FILTER (WHERE value IS NULL))::DOUBLE / count(*) * 100, 0) / 100 AS pct
+FROM {_long(ALL_COLUMNS, 'VARCHAR', True)} GROUP BY column_name HAVING count(*) FILTER (WHERE value IS NULL) > 0
+"""
+
+MISSING_RANKED_SQL = f"""WITH r AS ({MISSING_REPORT_SQL})
+SELECT row_number() OVER (ORDER BY pct DESC, column_name) AS rank, column_name, n_missing, pct FROM r
+"""
+
+ZSCORE_OUTLIERS_SQL = f"""{_C}, long AS {_long(MEASURE_COLUMNS)},
+s AS (SELECT column_name, count(value) AS n, avg(value) AS m, stddev_pop(value) AS sd FROM long GROUP BY 1)
+SELECT s.column_name, s.n AS n_values, s.m AS mean, s.sd AS std_pop,
+       count(*) FILTER (WHERE s.sd > 0 AND abs(l.value - s.m) / s.sd > 3) AS n_outliers
+FROM long l JOIN s USING (column_name) GROUP BY s.column_name, s.n, s.m, s.sd
+"""
+
+BOXPLOT_STATS_SQL = f"""{_C}, long AS {_long(MEASURE_COLUMNS)},
+q AS (SELECT column_name, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+             quantile_cont(value, 0.75) AS q3 FROM long GROUP BY 1),
+f AS (SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.column_name, q1, median, q3, iqr, min(value) FILTER (WHERE value >= lo) AS lower_whisker,
+       max(value) FILTER (WHERE value <= hi) AS upper_whisker,
+       count(*) FILTER (WHERE value < lo OR value > hi) AS n_beyond
+FROM long l JOIN f USING (column_name) GROUP BY f.column_name, q1, median, q3, iqr
+"""
+
+OUTLIER_CAPPING_SQL = f"""{_C}, long AS {_long(MEASURE_COLUMNS)},
+q AS (SELECT column_name, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM long GROUP BY 1),
+f AS (SELECT column_name, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.column_name, lo AS lower_fence, hi AS upper_fence, count(*) FILTER (WHERE value < lo) AS n_capped_low,
+       count(*) FILTER (WHERE value > hi) AS n_capped_high, avg(value) AS mean_before,
+       avg(CASE WHEN value IS NOT NULL THEN least(greatest(value, lo), hi) END) AS mean_after
+FROM long l JOIN f USING (column_name) GROUP BY f.column_name, lo, hi
+"""
+
+CATEGORICAL_SUMMARY_SQL = f"""{_C}, long AS {_long(TEXT_COLUMNS, 'VARCHAR', True)},
+g AS (SELECT column_name, value, count(*) AS n FROM long GROUP BY ALL)
+SELECT column_name, coalesce(sum(n) FILTER (WHERE value IS NOT NULL), 0) AS n_non_null,
+       count(value) AS n_distinct, arg_min(value, (-n, value)) FILTER (WHERE value IS NOT NULL) AS mode,
+       max(n) FILTER (WHERE value IS NOT NULL) AS mode_count
+FROM g GROUP BY column_name
+"""

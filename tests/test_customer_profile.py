@@ -52,3 +52,40 @@ def test_clean_names(spark, sf):
 def test_profile_matches_sql(spark, sf, con, name):
     df = getattr(profiling, name)(spark, sf)
     assert_same(df, con, getattr(profiling, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["table_info", "describe_numeric", "missing_report", "missing_ranked", "zscore_outliers", "boxplot_stats",
+     "outlier_capping", "categorical_summary"],
+)
+def test_wide_profile_matches_sql(spark, sf, con, name):
+    df = getattr(profiling, name)(spark, sf)
+    sql = getattr(profiling, name.upper() + "_SQL")
+    cols = [c for c in con.sql(sql).columns if c in df.columns]
+    assert_same(df, con, sql, cols)
+
+
+def test_column_roles_counts(spark, sf):
+    roles = [r.role for r in profiling.column_roles(spark, sf).collect()]
+    assert roles.count("numeric_feature") == 18 and roles.count("categorical_feature") == 30
+    assert roles.count("leakage") == 7 and roles.count("id") == 1 and roles.count("target") == 1
+
+
+def test_approx_describe_rank_error(spark, sf):
+    df = customer.customer_table(spark, sf)
+    approx = {r.column_name: r for r in profiling.approx_describe_numeric(spark, sf).collect()}
+    for c in ["age", "monthlycharge", "cltv"]:
+        vals = sorted(v[0] for v in df.select(c).collect() if v[0] is not None)
+        n = len(vals)
+        for q, name in [(0.01, "p01"), (0.5, "p50"), (0.99, "p99")]:
+            v = approx[c][name]
+            assert sum(x <= v for x in vals) >= (q - 0.01) * n
+            assert sum(x < v for x in vals) <= (q + 0.01) * n
+
+
+def test_approx_distinct_within_five_percent(spark, sf):
+    exact = {r.column_name: r.n_distinct for r in profiling.categorical_summary(spark, sf).collect()}
+    for r in profiling.approx_distinct_categories(spark, sf).collect():
+        e = exact[r.column_name]
+        assert abs(r.approx_distinct - e) <= 0.05 * e
