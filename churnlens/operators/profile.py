@@ -373,14 +373,22 @@ def categorical_summary(df: DataFrame, columns: list[str] | None = None) -> Data
 
 
 def approx_distinct_categories(df: DataFrame, columns: list[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts of every text column in one pass."""
+    """HyperLogLog++ distinct counts of every text column in one pass.
+
+    The columns are stacked into (column, value) pairs and grouped by column,
+    so each task keeps one sketch per column. A single row of one sketch per
+    column would hold tens of thousands of buffer fields at this accuracy,
+    which is too wide for generated code.
+    """
     columns = columns if columns is not None else string_fields(df)
-    one = df.agg(*(F.approx_count_distinct(col(c), rsd).alias(f"d{i}") for i, c in enumerate(columns)))
-    structs = [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").cast("long").alias("approx_distinct"))
-        for i, c in enumerate(columns)
-    ]
-    return _reshape(one, structs)
+    pairs = F.array(*(F.struct(F.lit(i).alias("i"), col(c).alias("v")) for i, c in enumerate(columns)))
+    stacked = df.select(F.inline(pairs))
+    counts = stacked.groupBy("i").agg(F.approx_count_distinct("v", rsd).cast("long").alias("approx_distinct"))
+    names = df.sparkSession.createDataFrame(list(enumerate(columns)), "i int, column_name string")
+    # One row per column: the name table's size is bounded by the schema.
+    return names.join(F.broadcast(counts), "i", "left").select(
+        "column_name", F.coalesce(F.col("approx_distinct"), F.lit(0)).cast("long").alias("approx_distinct")
+    )
 
 
 def head_rows(df: DataFrame, key: str, n: int = 5) -> DataFrame:
