@@ -21,6 +21,7 @@ from churnlens.plans.customer import write_customer_table
 from churnlens.session import run_folder
 from churnlens.sources.tables import clean_source, load_tables, read_source
 from churnlens.spec import DEFAULT_SPEC, DatasetSpec
+from churnlens.streaming import feed
 
 # The instant at which service_state_as_of reads the state by default.
 AS_OF_DEFAULT = datetime(2025, 11, 15, 0, 0, 0, tzinfo=timezone.utc)
@@ -49,6 +50,28 @@ def read_services(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAUL
     return clean_source(read_source(spark, data_dir, "services", spec=spec), spec)
 
 
+def service_updates_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the feed stream and return its quarantine side table."""
+    out_dir = out_dir or run_folder(spark, "service_updates")
+    feed.run_feed_merge(spark, data_dir, out_dir)
+    return feed.quarantine_table(spark, out_dir)
+
+
+def service_updates_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the feed stream into the written state table and return the
+    customers present after it."""
+    out_dir = out_dir or run_folder(spark, "service_updates")
+    feed.run_feed_merge(spark, data_dir, out_dir)
+    return cf.visible(feed.latest_state(spark, out_dir)).select(*STATE_COLUMNS)
+
+
+def hourly_update_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the windowed count stream and return the counts after the feed."""
+    out_dir = out_dir or run_folder(spark, "hourly_update_counts")
+    feed.run_hourly_counts(spark, data_dir, out_dir)
+    return feed.final_hourly_counts(spark, data_dir, out_dir)
+
+
 def service_updates_quarantine_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined messages over the whole feed, in one batch."""
     return cf.quarantined(read_feed(spark, data_dir))
@@ -276,6 +299,17 @@ SELECT * FROM (
 ) WHERE rank <= 10
 """
 
+HOURLY_UPDATE_COUNTS_SQL = f"""
+WITH {_VALID_SQL},
+w AS (
+    SELECT time_bucket(INTERVAL 1 HOUR, effective_at) AS window_start, op, customer_id, loaded_at FROM valid
+)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, op,
+       count(*) AS n_messages, count(DISTINCT customer_id) AS n_customers
+FROM w WHERE loaded_at <= window_start + INTERVAL 1 HOUR + INTERVAL 7 DAY
+GROUP BY ALL
+"""
+
 CONTRACT_TRANSITIONS_SQL = f"""
 WITH {_VALID_SQL},
 ordered AS (

@@ -19,6 +19,9 @@ def con(sf):
 @pytest.mark.parametrize(
     "job, sql",
     [
+        (changefeed.service_updates_quarantine, changefeed.SERVICE_UPDATES_QUARANTINE_SQL),
+        (changefeed.service_updates_merge, changefeed.SERVICE_UPDATES_MERGE_SQL),
+        (changefeed.hourly_update_counts, changefeed.HOURLY_UPDATE_COUNTS_SQL),
         (changefeed.service_updates_quarantine_batch, changefeed.SERVICE_UPDATES_QUARANTINE_SQL),
         (changefeed.service_updates_merge_batch, changefeed.SERVICE_UPDATES_MERGE_SQL),
         (changefeed.service_state_as_of, changefeed.SERVICE_STATE_AS_OF_SQL),
@@ -51,3 +54,21 @@ def test_late_instant_equals_full_merge(spark, sf):
     late = changefeed.service_state_as_of(spark, sf, datetime(2100, 1, 1, tzinfo=timezone.utc))
     full = changefeed.service_updates_merge_batch(spark, sf)
     assert late.exceptAll(full).count() == 0 and full.exceptAll(late).count() == 0
+
+
+def test_stream_resumes_without_reapplying(spark, sf, scratch_dir):
+    from churnlens.streaming import feed
+
+    first = changefeed.service_updates_merge(spark, sf, scratch_dir)
+    rows = sorted(map(tuple, first.collect()), key=str)
+    again = changefeed.service_updates_merge(spark, sf, scratch_dir)
+    assert sorted(map(tuple, again.collect()), key=str) == rows
+    assert len(feed._committed_versions(spark, scratch_dir + "/state")) == 1
+
+
+def test_hourly_stream_counts_once_after_restart(spark, sf, scratch_dir):
+    first = changefeed.hourly_update_counts(spark, sf, scratch_dir)
+    n = first.count()
+    again = changefeed.hourly_update_counts(spark, sf, scratch_dir)
+    assert again.count() == n
+    assert again.groupBy("window_start", "op").count().where("count > 1").count() == 0
