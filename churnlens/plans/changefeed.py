@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from churnlens.operators import changefeed as cf
 from churnlens.operators.joins import customer_360
-from churnlens.plans.customer import write_customer_table
+from churnlens.plans.customer import CUSTOMER_TABLE_SQL, write_customer_table
 from churnlens.session import run_folder
 from churnlens.sources.tables import clean_source, load_tables, read_source
 from churnlens.spec import DEFAULT_SPEC, DatasetSpec
@@ -374,3 +374,22 @@ MISSING_RATE_DRIFT_SQL = f"WITH {_VALID_SQL},\nrates AS (\n" + "\nUNION ALL\n".j
                AS current_missing_pct"""
     for clean, _, miss in _MISSING_COLUMNS
 ) + "\n)\nSELECT *, current_missing_pct - base_missing_pct AS change FROM rates\n"
+
+_REFRESHED_SERVICES = ", ".join(
+    f"CASE WHEN l.op = 'upsert' THEN l.{raw} ELSE s.{raw} END AS {raw}" for raw, _ in DEFAULT_SPEC.feed_columns
+)
+
+CURRENT_CUSTOMER_360_SQL = f"""
+WITH {_VALID_SQL},
+latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY effective_at DESC, update_id DESC) AS rn
+        FROM valid
+    ) WHERE rn = 1
+),
+refreshed AS (
+    SELECT s.* REPLACE ({_REFRESHED_SERVICES})
+    FROM services s LEFT JOIN latest l ON s.customer_id = l.customer_id
+    WHERE l.op IS NULL OR l.op <> 'delete'
+)
+""" + CUSTOMER_TABLE_SQL.replace("JOIN services s ON", "JOIN refreshed s ON")

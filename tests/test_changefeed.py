@@ -26,6 +26,7 @@ def con(sf):
         (changefeed.service_updates_merge_batch, changefeed.SERVICE_UPDATES_MERGE_SQL),
         (changefeed.service_state_as_of, changefeed.SERVICE_STATE_AS_OF_SQL),
         (changefeed.late_update_report, changefeed.LATE_UPDATE_REPORT_SQL),
+        (changefeed.current_customer_360, changefeed.CURRENT_CUSTOMER_360_SQL),
         (changefeed.most_updated_customers, changefeed.MOST_UPDATED_CUSTOMERS_SQL),
         (changefeed.contract_transitions, changefeed.CONTRACT_TRANSITIONS_SQL),
         (changefeed.feature_drift, changefeed.FEATURE_DRIFT_SQL),
