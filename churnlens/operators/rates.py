@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.functions.columns import binary_label, col, ratio_or_null
+from churnlens.functions.columns import binary_label, col, ratio_or_null, ratio_or_zero
 
 
 def churn_rate_by(df: DataFrame, group: Column, label: Column, extra: list[Column] | None = None) -> DataFrame:
@@ -78,3 +78,60 @@ def churn_reason_summary(
         "n_rows",
         (F.lit(100.0) * F.col("n_rows") / F.lit(float(n_total) if n_total else None)).alias("pct"),
     )
+
+
+def segment_metrics(
+    outcomes: DataFrame,
+    members: DataFrame,
+    key: str = "customerid",
+    segment: str = "seniorcitizen",
+    outcome: str = "churnvalue",
+    score: str = "churnscore",
+) -> DataFrame:
+    """Per segment of ``members``: n_rows, churn_rate, intervention_rate,
+    precision and recall of (score / 100 > 0.5) against (outcome > 0).
+
+    The result is over every pairing of the inner join on ``key``, but no
+    pairing is built: each side is first reduced to counts per key (and per
+    segment on the member side), so a key repeated many times on both sides
+    costs one row per side, and the per-segment sums weight each key's
+    outcome counts by its member count.
+    """
+    scored = outcomes.where(col(score).isNotNull()).select(
+        col(key).alias("k"),
+        F.when(col(outcome) > 0, 1).otherwise(0).alias("label"),
+        F.when(col(score) / 100 > 0.5, 1).otherwise(0).alias("pred"),
+    )
+    per_key = scored.groupBy("k").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("label").alias("n_pos"),
+        F.sum("pred").alias("n_pred"),
+        F.sum(F.col("label") * F.col("pred")).alias("n_tp"),
+    )
+    seg = members.groupBy(col(key).alias("k"), col(segment).alias("segment")).agg(F.count(F.lit(1)).alias("m"))
+    pairs = seg.join(per_key, "k")
+    sums = pairs.groupBy("segment").agg(
+        *(F.sum(F.col("m") * F.col(c)).alias(c) for c in ("n", "n_pos", "n_pred", "n_tp"))
+    )
+    return sums.select(
+        "segment",
+        F.col("n").alias("n_rows"),
+        (F.col("n_pos") / F.col("n")).alias("churn_rate"),
+        (F.col("n_pred") / F.col("n")).alias("intervention_rate"),
+        ratio_or_zero(F.col("n_tp"), F.col("n_pred")).alias("precision"),
+        ratio_or_zero(F.col("n_tp"), F.col("n_pos")).alias("recall"),
+    )
+
+
+def revenue_at_risk(
+    customers: DataFrame, group: str = "contract", charge: str = "monthlycharge", score: str = "churnscore"
+) -> DataFrame:
+    """Per ``group`` value: n_rows, monthly_revenue, churned_revenue and the
+    score-weighted expected_loss (sums over no values are 0)."""
+    m = col(charge)
+    return customers.groupBy(col(group).alias(group)).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.coalesce(F.sum(m), F.lit(0.0)).alias("monthly_revenue"),
+        F.coalesce(F.sum(F.when(F.col("target") == 1, m)), F.lit(0.0)).alias("churned_revenue"),
+        F.coalesce(F.sum(m * col(score) / 100), F.lit(0.0)).alias("expected_loss"),
+    )

@@ -28,6 +28,8 @@ def con(sf):
         (segments, "churn_by_cohort"),
         (segments, "satisfaction_churn_rates"),
         (segments, "churn_reason_summary"),
+        (segments, "segment_metrics"),
+        (segments, "revenue_at_risk"),
     ],
 )
 def test_matches_sql(spark, sf, con, plan, name):
