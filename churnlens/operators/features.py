@@ -160,7 +160,8 @@ def preprocessing_stages(df: DataFrame, fitted: FittedFeatures, out_col: str = "
     category lookup is a ``StringIndexerModel`` built from the fitted
     vocabulary, with unseen values sent to an extra index that the one-hot
     step drops, so they set no indicator. Every stage saves and loads with
-    ``PipelineModel``.
+    ``PipelineModel``. The stages add helper columns (prefixed ``__``)
+    next to the input ones; callers select what they need.
     """
     exprs, num_cols = [], []
     for c, median, mean, _, scale in fitted.numeric:
@@ -198,14 +199,14 @@ def preprocessing_stages(df: DataFrame, fitted: FittedFeatures, out_col: str = "
         onehot = onehot.fit(sizes)
         stages += [indexer, plain, onehot]
     stages.append(VectorAssembler(inputCols=num_cols + vec_cols, outputCol=out_col))
-    keep = [quote(c) for c in df.columns] + [out_col]
-    stages.append(SQLTransformer(statement=f"SELECT {', '.join(keep)} FROM __THIS__"))
     return stages
 
 
 def encode(df: DataFrame, fitted: FittedFeatures, out_col: str = "features_vec") -> DataFrame:
-    """``df`` with the encoded feature vector."""
-    return PipelineModel(stages=preprocessing_stages(df, fitted, out_col)).transform(df)
+    """``df`` with the encoded feature vector (the stages' helper columns are
+    not selected, so Spark never computes them beyond the vector)."""
+    out = PipelineModel(stages=preprocessing_stages(df, fitted, out_col)).transform(df)
+    return out.select(*(F.col(quote(c)) for c in df.columns), out_col)
 
 
 def features_array(vec_col: str = "features_vec") -> F.Column:

@@ -9,6 +9,7 @@ recomputing the joins and the ranking.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date, datetime, timezone
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,13 @@ from churnlens.operators.features import (
     FittedFeatures,
     features_array,
     fit_features,
-    preprocessing_stages,
+    encode,
     training_modes,
 )
 from churnlens.operators.profile import feature_columns
 from churnlens.plans.customer import customer_table
-from churnlens.session import run_folder
+from churnlens.session import checkpoint_root, run_folder
+from churnlens.sources import files
 from churnlens.spec import DEFAULT_SPEC, DatasetSpec
 
 
@@ -133,8 +135,7 @@ def feature_table_build(spark: SparkSession, data_dir: str, out_dir: str | None
     as a table, with the feature catalog written beside it as JSON."""
     table = split_table(spark, data_dir)
     fitted = fit_features(_train(table))
-    prep = PipelineModel(stages=preprocessing_stages(table, fitted))
-    encoded = prep.transform(table).select(
+    encoded = encode(table, fitted).select(
         "customerid", "split", F.col("target").cast("int").alias("target"), features_array().alias("features")
     )
     folder = out_dir or run_folder(spark, "feature_table")
@@ -215,3 +216,129 @@ def cross_validated_logistic(spark: SparkSession, data_dir: str, k: int = 5) ->
         "roc_auc double, pr_auc double"
     )
     return spark.createDataFrame(rows, schema)
+
+
+# --- tracked training run, saved model and scoring -------------------------
+
+PREPROCESSOR = "median_numeric_most_frequent_categorical_onehot"
+N_EXAMPLE_ROWS = 5
+
+
+def save_model(model: PipelineModel, train: DataFrame, path: str, spec: DatasetSpec = DEFAULT_SPEC) -> None:
+    """Save the fitted pipeline under ``path/model`` and, under
+    ``path/input_example``, the five training rows with the smallest key
+    restricted to the raw feature columns."""
+    model.write().overwrite().save(path + "/model")
+    numeric, categorical = feature_columns(train, spec)
+    raw = [c for c in train.columns if c in set(numeric) | set(categorical)]
+    example = train.orderBy(col(spec.key)).limit(N_EXAMPLE_ROWS).select(*(col(c) for c in raw))
+    example.coalesce(1).write.mode("overwrite").parquet(path + "/input_example")
+
+
+def load_model(path: str) -> PipelineModel:
+    return PipelineModel.load(path + "/model")
+
+
+def runs_table(spark: SparkSession) -> str:
+    """Where every training run appends its result row."""
+    return checkpoint_root(spark).rstrip("/") + "/baseline_runs"
+
+
+def baseline_training_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit and evaluate the weighted logistic baseline and record the run.
+
+    Writes, under ``out_dir``: the dataset manifest (JSON), the ordered
+    feature names (JSON), the test confusion matrix (JSON), the saved model
+    with its five example rows; then appends the result row to the runs
+    table and returns it.
+    """
+    out_dir = out_dir or run_folder(spark, "baseline_training_run")
+    spec = DEFAULT_SPEC
+    table = split_table(spark, data_dir)
+    train = _train(table)
+    fitted, model = train_logistic(table, spec)
+
+    manifest = files.manifest(spark, data_dir, spec)
+    files.write_manifest(manifest, out_dir + "/manifest")
+    info = manifest.select(
+        "dataset_name", "dataset_version", F.array_join(F.transform("files", lambda f: f["name"]), ",").alias("names")
+    ).collect()[0]
+    catalog_frame(spark, fitted).coalesce(1).write.mode("overwrite").json(out_dir + "/feature_names")
+    scores = store(_scored(model, _test(table), spec), out_dir + "/test_scores")
+    evaluation.confusion_matrix(scores).coalesce(1).write.mode("overwrite").json(out_dir + "/confusion_matrix")
+    save_model(model, train, out_dir, spec)
+
+    numeric, categorical = feature_columns(train, spec)
+    metrics = evaluation.classification_metrics(scores)
+    row = metrics.select(
+        F.lit("logistic_regression").alias("model_name"),
+        F.lit(spec.seed).cast("int").alias("random_seed"),
+        F.lit(spec.test_size).cast("double").alias("test_size"),
+        F.lit(spec.target).alias("target_column"),
+        F.lit(table.count()).cast("bigint").alias("n_rows"),
+        F.lit(len(numeric) + len(categorical)).cast("int").alias("n_features"),
+        F.lit(",".join(spec.leakage_columns)).alias("leakage_columns_removed"),
+        F.lit(PREPROCESSOR).alias("preprocessor"),
+        F.lit(info.dataset_name).alias("dataset_name"),
+        F.lit(info.dataset_version).alias("dataset_version"),
+        F.lit(info.names).alias("source_files"),
+        "accuracy",
+        "precision",
+        "recall",
+        "f1",
+        "roc_auc",
+    )
+    row = store(row, out_dir + "/result")
+    row.write.mode("append").parquet(runs_table(spark))
+    return row
+
+
+def daily_batch_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    out_table: str | None = None,
+    score_date: date | None = None,
+) -> DataFrame:
+    """Score every customer-table row with the saved baseline and write the
+    day's scores into a table partitioned by ``score_date``; a rerun for the
+    same day replaces that day's partition only.
+
+    Without ``model_dir`` a training run is made first. Scoring is one map
+    over the table: the model's state ships to every task with the plan.
+    """
+    if model_dir is None:
+        model_dir = run_folder(spark, "baseline_training_run")
+        baseline_training_run(spark, data_dir, model_dir)
+    out_table = out_table or run_folder(spark, "daily_scores")
+    score_date = score_date or datetime.now(timezone.utc).date()
+    model = load_model(model_dir)
+    scored = models.score_rows(model, customer_table(spark, data_dir).select(col(DEFAULT_SPEC.key), *_feature_cols(spark, data_dir)))
+    day = scored.select(col(DEFAULT_SPEC.key), "score", "prediction", F.lit(score_date).alias("score_date"))
+    (
+        day.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("score_date")
+        .parquet(out_table)
+    )
+    written = spark.read.parquet(out_table).where(F.col("score_date") == F.lit(score_date))
+    return written.select(col(DEFAULT_SPEC.key), "score", F.col("prediction").cast("int").alias("prediction"))
+
+
+def _feature_cols(spark: SparkSession, data_dir: str) -> list:
+    numeric, categorical = feature_columns(customer_table(spark, data_dir))
+    return [col(c) for c in numeric + categorical]
+
+
+def model_save_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score the test rows with the fitted model and with its copy reloaded
+    from storage; both scores side by side."""
+    out_dir = out_dir or run_folder(spark, "model_save_reload")
+    table = split_table(spark, data_dir)
+    train, test = _train(table), _test(table)
+    _, model = train_logistic(table)
+    save_model(model, train, out_dir)
+    reloaded = load_model(out_dir)
+    first = models.score_rows(model, test).select(*(col(c) for c in test.columns), F.col("score").alias("score_saved"))
+    both = models.score_rows(reloaded, first)
+    return both.select(col(DEFAULT_SPEC.key), "score_saved", F.col("score").alias("score_reloaded"))
