@@ -92,3 +92,32 @@ def majority_scores(rows: DataFrame, majority: int, target: str = "target") -> D
         F.lit(majority).cast("int").alias("prediction"),
         F.lit(float(majority)).alias("score"),
     )
+
+
+# --- rule used when the model cannot score -----------------------------------
+
+# Base churn risk per contract type; a contract not listed (or missing) takes
+# the default. Short commitments churn most.
+RULE_CONTRACT_RISK = (("Month-to-Month", 0.6), ("One Year", 0.25), ("Two Year", 0.1))
+RULE_DEFAULT_RISK = 0.4
+# (tenure in months at most, factor): new customers are the most likely to
+# leave; tenure past the last bound (or missing) takes the last factor.
+RULE_TENURE_FACTOR = ((6, 1.0), (12, 0.85), (24, 0.65))
+RULE_LONG_TENURE_FACTOR = 0.45
+
+
+def rule_score(contract: Column, tenure: Column) -> Column:
+    """Churn risk in [0, 1] from contract type and tenure alone."""
+    base = F.lit(RULE_DEFAULT_RISK)
+    for value, risk in reversed(RULE_CONTRACT_RISK):
+        base = F.when(contract == value, F.lit(risk)).otherwise(base)
+    factor = F.lit(RULE_LONG_TENURE_FACTOR)
+    for bound, f in reversed(RULE_TENURE_FACTOR):
+        factor = F.when(tenure <= bound, F.lit(f)).otherwise(factor)
+    return (base * factor).cast("double")
+
+
+def rule_scores(rows: DataFrame, contract: str = "contract", tenure: str = "tenureinmonths") -> DataFrame:
+    """``rows`` with ``score`` from the rule and ``prediction`` (score > 0.5)."""
+    scored = rows.withColumn("score", rule_score(F.col(contract), F.col(tenure)))
+    return scored.withColumn("prediction", (F.col("score") > F.lit(DECISION_THRESHOLD)).cast("int"))

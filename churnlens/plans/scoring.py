@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.columns import binary_label, col
 from churnlens.operators import evaluation
-from churnlens.sources.tables import read_source
+from churnlens.operators.models import rule_scores
+from churnlens.plans.customer import customer_table
+from churnlens.plans.modeling import baseline_training_run
+from churnlens.session import run_folder
+from churnlens.sources.tables import clean_source, read_source
+from churnlens.streaming.scoring import latest_scores, run_incremental_scoring
 
 DECISION_THRESHOLD = 0.5
 
@@ -198,3 +203,20 @@ r AS (SELECT CAST(row_number() OVER (ORDER BY score DESC, customer_id) AS INTEGE
              score, count(*) OVER () AS m FROM c)
 SELECT queue_rank, customer_id, score FROM r WHERE queue_rank <= ceil(0.05 * m)
 """
+
+
+def fallback_rule_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule scores of every services row, for when the model is unavailable:
+    customerid, contract, tenureinmonths, score, prediction."""
+    services = clean_source(read_source(spark, data_dir, "services"))
+    return rule_scores(services.select("customerid", "contract", "tenureinmonths"))
+
+
+def incremental_scoring_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train and save the baseline, then re-score customers from the change
+    feed stream; returns each customer's newest score."""
+    out_dir = out_dir or run_folder(spark, "incremental_scoring")
+    model_dir = out_dir + "/baseline"
+    baseline_training_run(spark, data_dir, model_dir)
+    run_incremental_scoring(spark, data_dir, customer_table(spark, data_dir), model_dir, out_dir)
+    return latest_scores(spark, out_dir)

@@ -84,3 +84,44 @@ def test_running_totals_across_slices(spark):
     assert sorted(r.r for r in ranks) == list(range(1, 1001))
     order = sorted(ranks, key=lambda r: r.r)
     assert [(r.g, r.id) for r in order] == sorted((r.g, r.id) for r in ranks)
+
+
+def _rule(contract, tenure):
+    # The documented rule, written out case by case.
+    base = {"Month-to-Month": 0.6, "One Year": 0.25, "Two Year": 0.1}.get(contract, 0.4)
+    if tenure is None or tenure > 24:
+        factor = 0.45
+    elif tenure <= 6:
+        factor = 1.0
+    elif tenure <= 12:
+        factor = 0.85
+    else:
+        factor = 0.65
+    return base * factor
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_fallback_rule_matches_cases(spark, data_root, name):
+    rows = scoring.fallback_rule_score(spark, os.path.join(data_root, name)).collect()
+    assert rows
+    for r in rows:
+        want = _rule(r.contract, r.tenureinmonths)
+        assert r.score == pytest.approx(want, abs=1e-12)
+        assert r.prediction == int(want > 0.5)
+
+
+def test_incremental_scores_follow_the_deciding_upsert(spark, data_root, scratch_dir):
+    from churnlens.operators import changefeed as cf
+    from churnlens.plans.changefeed import read_feed
+    from churnlens.plans.customer import customer_table
+
+    sf = os.path.join(data_root, "sf0.001")
+    got = scoring.incremental_scoring_stream(spark, sf, scratch_dir).collect()
+    latest = cf.latest_per_customer(cf.valid_messages(read_feed(spark, sf))).where("op = 'upsert'").collect()
+    deciding = {r.customerid: r.update_id for r in latest}
+    known = {r.customerid for r in customer_table(spark, sf).select("customerid").collect()}
+    assert {r.customerid for r in got} == set(deciding)
+    for r in got:
+        assert r.update_id == deciding[r.customerid]
+        assert r.scored_by == ("model" if r.customerid in known else "rule")
+        assert 0.0 <= r.score <= 1.0
