@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from churnlens.operators import profile
-from churnlens.plans.customer import CUSTOMER_TABLE_SQL, customer_table
+from churnlens.functions.columns import quote
+from churnlens.operators import profile, rules
+from churnlens.plans.customer import CUSTOMER_TABLE_SQL, customer_table, write_customer_table
+from churnlens.session import run_folder
 from churnlens.spec import DEFAULT_SPEC
 
 
@@ -172,3 +176,67 @@ SELECT column_name, coalesce(sum(n) FILTER (WHERE value IS NOT NULL), 0) AS n_no
        max(n) FILTER (WHERE value IS NOT NULL) AS mode_count
 FROM g GROUP BY column_name
 """
+
+
+# --- the whole exploratory report ------------------------------------------
+
+
+def _long_section(section: str, df: DataFrame) -> DataFrame:
+    """section, item (first column as text), metric, value, value_text: one
+    row per other column of each section row."""
+    item, *rest = df.schema.fields
+    cells = []
+    for f in rest:
+        numeric = isinstance(f.dataType, NumericType)
+        c = F.col(quote(f.name))
+        cells.append(
+            F.struct(
+                F.lit(f.name).alias("metric"),
+                (c.cast("double") if numeric else F.lit(None).cast("double")).alias("value"),
+                (F.lit(None).cast("string") if numeric else c.cast("string")).alias("value_text"),
+            )
+        )
+    return df.select(
+        F.lit(section).alias("section"),
+        F.col(quote(item.name)).cast("string").alias("item"),
+        F.inline(F.array(*cells)),
+    )
+
+
+def report_sections(table: DataFrame) -> dict[str, DataFrame]:
+    """Every section of the exploratory report over one customer table."""
+    distribution = profile.class_distribution(table)
+    return {
+        "overview": profile.table_info(table),
+        "numeric_summary": profile.describe_numeric(table),
+        "missing_values": profile.missing_ranked(profile.missing_report(table)),
+        "class_balance": distribution,
+        "imbalance": profile.imbalance_ratio(distribution),
+        "zscore_outliers": profile.zscore_outliers(table),
+        "boxplot": profile.boxplot_stats(table),
+        "categorical_summary": profile.categorical_summary(table),
+        "domain_rules": rules.anomaly_report(table),
+        "duplicates": profile.duplicate_rows(table),
+    }
+
+
+def exploratory_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the whole exploratory report: overview, numeric summary, missing
+    values, class balance, outliers, categorical summary, domain rules and
+    duplicates.
+
+    The customer table is written once and every section reads the written
+    table, so the joins run once; each section is written as its own table
+    under ``out_dir`` and the report returns all of them in one long table
+    (section, item, metric, value, value_text).
+    """
+    out_dir = out_dir or run_folder(spark, "exploratory_profile")
+    table = write_customer_table(customer_table(spark, data_dir), out_dir + "/customer_table")
+    parts = []
+    for name, section in report_sections(table).items():
+        section.write.mode("overwrite").parquet(f"{out_dir}/sections/{name}")
+        parts.append(_long_section(name, spark.read.parquet(f"{out_dir}/sections/{name}")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

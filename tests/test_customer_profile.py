@@ -89,3 +89,18 @@ def test_approx_distinct_within_five_percent(spark, sf):
     for r in profiling.approx_distinct_categories(spark, sf).collect():
         e = exact[r.column_name]
         assert abs(r.approx_distinct - e) <= 0.05 * e
+
+
+def test_exploratory_report_holds_each_section(spark, data_root, scratch_dir):
+    from churnlens.plans import profiling
+
+    sf = os.path.join(data_root, "odd")
+    report = profiling.exploratory_profile(spark, sf, scratch_dir)
+    sections = {r.section for r in report.select("section").distinct().collect()}
+    assert {"overview", "missing_values", "class_balance", "zscore_outliers", "domain_rules", "duplicates"} <= sections
+    dup = report.where("section = 'duplicates'").collect()
+    want = profiling.duplicate_rows(spark, sf).collect()[0]
+    got = {r.metric: r.value for r in dup}
+    for name, value in want.asDict().items():
+        if name in got and isinstance(value, (int, float)):
+            assert got[name] == value
