@@ -12,7 +12,7 @@ the driver.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, MultilayerPerceptronClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -121,3 +121,64 @@ def rule_scores(rows: DataFrame, contract: str = "contract", tenure: str = "tenu
     """``rows`` with ``score`` from the rule and ``prediction`` (score > 0.5)."""
     scored = rows.withColumn("score", rule_score(F.col(contract), F.col(tenure)))
     return scored.withColumn("prediction", (F.col("score") > F.lit(DECISION_THRESHOLD)).cast("int"))
+
+
+# --- multilayer-perceptron challenger ----------------------------------------
+
+# Hidden layer sizes; the input size is the encoded feature count, the output
+# two classes.
+MLP_HIDDEN = (32, 16)
+MLP_ITERATIONS_PER_ROUND = 10
+MLP_MAX_ROUNDS = 30
+MLP_PATIENCE = 3
+
+
+def log_loss(scored: DataFrame, eps: float = 1e-15) -> float:
+    """Mean binary log-loss of ``score`` against ``label`` (one aggregation)."""
+    p = F.least(F.greatest(F.col("score"), F.lit(eps)), F.lit(1 - eps))
+    loss = -(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p))
+    return float(scored.agg(F.avg(loss)).collect()[0][0])
+
+
+def fit_mlp_early_stopping(
+    encoded_train: DataFrame,
+    encoded_valid: DataFrame,
+    n_features: int,
+    seed: int,
+    features_col: str = "features_vec",
+    label_col: str = "target",
+    hidden: tuple[int, ...] = MLP_HIDDEN,
+    step: int = MLP_ITERATIONS_PER_ROUND,
+    max_rounds: int = MLP_MAX_ROUNDS,
+    patience: int = MLP_PATIENCE,
+):
+    """Train in rounds of ``step`` solver iterations, each round starting from
+    the previous weights, and keep the weights with the lowest validation
+    log-loss; stop after ``patience`` rounds without improvement.
+
+    Returns (model, history) with one (round, iterations, valid_log_loss) per
+    round. Each round is a distributed fit; only the weight vector returns
+    to the driver between rounds.
+    """
+    layers = [n_features, *hidden, 2]
+    train = encoded_train.select(features_col, F.col(label_col).cast("double").alias("label"))
+    valid = encoded_valid.select(features_col, F.col(label_col).cast("int").alias("label"))
+    best, best_loss, weights, since, history = None, float("inf"), None, 0, []
+    for r in range(1, max_rounds + 1):
+        mlp = MultilayerPerceptronClassifier(
+            featuresCol=features_col, labelCol="label", layers=layers, maxIter=step, seed=seed, solver="l-bfgs"
+        )
+        if weights is not None:
+            mlp.setInitialWeights(weights)
+        model = mlp.fit(train)
+        weights = model.weights
+        scored = model.transform(valid).select("label", class1_score().alias("score"))
+        loss = log_loss(scored)
+        history.append((r, r * step, loss))
+        if loss < best_loss - 1e-9:
+            best, best_loss, since = model, loss, 0
+        else:
+            since += 1
+            if since >= patience:
+                break
+    return best, history

@@ -22,6 +22,7 @@ from churnlens.operators.features import (
     features_array,
     fit_features,
     encode,
+    preprocessing_stages,
     training_modes,
 )
 from churnlens.operators.profile import feature_columns
@@ -342,3 +343,68 @@ def model_save_reload(spark: SparkSession, data_dir: str, out_dir: str | None =
     first = models.score_rows(model, test).select(*(col(c) for c in test.columns), F.col("score").alias("score_saved"))
     both = models.score_rows(reloaded, first)
     return both.select(col(DEFAULT_SPEC.key), "score_saved", F.col("score").alias("score_reloaded"))
+
+
+# --- challenger and champion ----------------------------------------------
+
+VALIDATION_SIZE = 0.1
+
+
+def train_mlp(table: DataFrame, spec: DatasetSpec = DEFAULT_SPEC):
+    """Fit preprocessing on the training rows, set aside a stratified
+    validation part of them for early stopping, and train the MLP."""
+    train = _train(table)
+    fitted = fit_features(train, spec)
+    parts = split.stratified_split(train, spec, VALIDATION_SIZE, spec.seed + 1, split_col="__part")
+    prep = PipelineModel(stages=preprocessing_stages(train, fitted))
+    encoded = prep.transform(parts)
+    fit_rows = encoded.where(F.col("__part") == "train")
+    valid_rows = encoded.where(F.col("__part") == "test")
+    mlp, history = models.fit_mlp_early_stopping(fit_rows, valid_rows, len(fitted.catalog()), spec.seed)
+    return PipelineModel(stages=prep.stages + [mlp]), history
+
+
+def mlp_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test metrics of the MLP challenger, with its early-stopping record."""
+    table = split_table(spark, data_dir)
+    model, history = train_mlp(table)
+    scored = _scored(model, _test(table))
+    best = min(history, key=lambda h: h[2])
+    m = evaluation.classification_metrics(scored)
+    ap = evaluation.pr_auc(scored).select("pr_auc")
+    return m.crossJoin(ap).select(
+        F.lit("mlp").alias("model_name"),
+        F.lit(len(history)).cast("int").alias("rounds_run"),
+        F.lit(best[1]).cast("int").alias("best_iterations"),
+        F.lit(best[2]).alias("best_valid_log_loss"),
+        "accuracy",
+        "precision",
+        "recall",
+        "f1",
+        "roc_auc",
+        "pr_auc",
+    )
+
+
+def champion_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Majority class, logistic baseline and MLP challenger on one test split,
+    ranked by PR-AUC then F1; the first is the champion."""
+    table = split_table(spark, data_dir)
+    test = _test(table)
+    candidates = {
+        "dummy_classifier": models.majority_scores(test, models.majority_class(_train(table))),
+        "logistic_regression": _scored(train_logistic(table)[1], test),
+        "mlp": _scored(train_mlp(table)[0], test),
+    }
+    rows = []
+    for name, scored in candidates.items():
+        m = evaluation.classification_metrics(scored).collect()[0]
+        ap = evaluation.pr_auc(scored).collect()[0].pr_auc
+        rows.append((name, ap, m.f1, m.roc_auc, m.accuracy, m.precision, m.recall))
+    ranked = sorted(rows, key=lambda r: (-(r[1] if r[1] is not None else -1.0), -r[2], r[0]))
+    out = [(i + 1, *r, i == 0) for i, r in enumerate(ranked)]
+    schema = (
+        "rank int, model_name string, pr_auc double, f1 double, roc_auc double, accuracy double, "
+        "precision double, recall double, is_champion boolean"
+    )
+    return spark.createDataFrame(out, schema)

@@ -120,3 +120,22 @@ def test_daily_scores_replace_only_their_day(spark, data_root, scratch_dir):
     per_day = {str(r.score_date): r["count"] for r in spark.read.parquet(table).groupBy("score_date").count().collect()}
     assert per_day == {"2025-01-01": n, "2025-01-02": n}
     assert n == customer.customer_table(spark, sf).count()
+
+
+def test_champion_ranks_by_pr_auc_then_f1(spark, data_root):
+    sf = os.path.join(data_root, "sf0.001")
+    rows = sorted(modeling.champion_selection(spark, sf).collect(), key=lambda r: r["rank"])
+    assert [r.model_name for r in rows if r.is_champion] == [rows[0].model_name]
+    assert {r.model_name for r in rows} == {"dummy_classifier", "logistic_regression", "mlp"}
+    keys = [(-r.pr_auc, -r.f1) for r in rows]
+    assert keys == sorted(keys)
+
+
+def test_mlp_stops_early_on_validation_loss(spark, data_root):
+    from churnlens.plans.modeling import split_table, train_mlp
+
+    sf = os.path.join(data_root, "sf0.001")
+    _, history = train_mlp(split_table(spark, sf))
+    losses = [h[2] for h in history]
+    best = losses.index(min(losses))
+    assert len(history) <= best + 1 + 3
