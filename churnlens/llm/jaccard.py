@@ -18,24 +18,31 @@ are already connected.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import compress, decompress
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm.common import read_table, stored
 from churnlens.llm.components import components
-from churnlens.llm.shingles import mixed, portions, shingle_sets
+from churnlens.llm.shingles import HASH, mixed, portions, shingle_sets
 
 # Shingle frequencies are counted in this many buckets, in rows of CHUNK buckets.
-BUCKETS, CHUNK = 1 << 20, 1 << 10
+BUCKETS, CHUNK = 1 << 20, 1 << 15
 # What checking one candidate costs, in shingles read from an index.
-CHECK_COST = 32
-LONGEST_MATCH = 6
-LEADER_ROUNDS = 3
+CHECK_COST = 8
+LONGEST_MATCH = 32
+LEADER_ROUNDS = 6
+# Prefix shingles that one task checks for repeats.
+SHARD = 2_000_000
+# Pairs that meet one copy of a document's set.
+MEETINGS = 200
+# Bits of the map that tells which documents are in a pair.
+MARKS = 1 << 27
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
@@ -49,7 +56,7 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
             texts = batch.column(1).to_pylist()
             for part in portions(texts):
                 values, sizes = shingle_sets(texts[part], words)
-                counts += np.bincount(values % np.uint64(BUCKETS), minlength=BUCKETS).astype(np.int32)
+                counts += np.bincount((values % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS).astype(np.int32)
                 ends = np.append(0, np.cumsum(sizes))
                 keys = [np.diff(np.append(np.uint64(0), np.cumsum(v, dtype=np.uint64))[ends]) for v in (values, mixed(values + np.uint64(7)))]
                 none = pa.nulls(len(sizes), pa.int32())
@@ -57,7 +64,7 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
                     [batch.column(0)[part.start : part.stop], pa.array(sizes, pa.int64()), *(pa.array(k.view(np.int64)) for k in keys), none, none, pa.nulls(len(sizes), pa.binary())],
                     names=names,
                 )
-        chunks = [row.tobytes() for row in counts.reshape(-1, CHUNK)] if counts.any() else []
+        chunks = [compress(row.astype(np.int64).tobytes(), 1) for row in counts.reshape(-1, CHUNK)] if counts.any() else []
         empty = pa.nulls(len(chunks), pa.int64())
         yield pa.RecordBatch.from_arrays(
             [pa.nulls(len(chunks), ids), empty, empty, empty, pa.array(range(len(chunks)), pa.int32()), pa.array([task] * len(chunks), pa.int32()), pa.array(chunks, pa.binary())],
@@ -72,62 +79,114 @@ def _bucket_counts(partial: DataFrame) -> np.ndarray:
     """The tasks' counts added up: a table of fixed size, whatever the input's."""
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = np.sum([np.frombuffer(c, dtype=np.int64 if len(c) > 4 * CHUNK else np.int32) for c in rows["counts"]], axis=0, dtype=np.int64)
-        return pd.DataFrame({"chunk": rows["chunk"][:1], "task": rows["task"][:1] // 64, "counts": [total.tobytes()]})
+        total = np.zeros(CHUNK, dtype=np.int64)
+        for packed in rows["counts"]:
+            total += np.frombuffer(decompress(packed), dtype=np.int64)
+        return pd.DataFrame({"chunk": rows["chunk"][:1], "task": rows["task"][:1] // 256, "counts": [compress(total.tobytes(), 1)]})
 
     rows = partial
-    for group in (F.col("task") % 64, F.lit(0)):
+    for group in (F.floor(F.col("task") / 256), F.lit(0)):
         rows = rows.groupBy("chunk", group.alias("part")).applyInPandas(add, "chunk int, task int, counts binary")
     counts = np.zeros((BUCKETS // CHUNK, CHUNK), dtype=np.int64)
     for row in rows.collect():
-        counts[row["chunk"]] = np.frombuffer(row["counts"], dtype=np.int64)
+        counts[row["chunk"]] = np.frombuffer(decompress(row["counts"]), dtype=np.int64)
     return counts.ravel()
 
 
-def _prefixes(docs: DataFrame, counts: np.ndarray, words: int, percent: int) -> DataFrame:
-    """Each document's ``need`` (how many shared shingles make a candidate) and ``prefix``."""
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
+def _levels(counts: np.ndarray) -> np.ndarray:
+    """How frequent each bucket's shingles can be, as eighths of a power of two.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = shared.value
-        usual = counts.mean()
+    What a bucket holds by chance is taken off, so shingles of level 0 are
+    ordinary ones and those above it occur in several documents.
+    """
+    usual = counts.mean()
+    return np.minimum(np.ceil(8 * np.log2(1 + np.maximum(counts - usual - 4 * np.sqrt(usual) - 1, 0))), 255).astype(np.uint8)
+
+
+def _postings(docs: DataFrame, levels: np.ndarray, words: int, percent: int, shards: int) -> DataFrame:
+    """``shingle``, ``id`` and ``need`` for every prefix shingle that may occur twice.
+
+    ``need`` is how many shared shingles make the document a candidate. Most
+    shingles occur once and can't match, so postings of ordinary shingles are
+    first packed by hash and checked shard by shard. Frequent ones need no
+    check and are spread by document.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(levels)
+    places = np.uint64(40)
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels = shared.value
+        frequency = 2.0 ** (np.arange(256) / 8)
         for batch in batches:
-            texts = batch.column(1).to_pylist()
+            texts, ids = batch.column(1).to_pylist(), batch.column(0).to_numpy()
             for part in portions(texts):
                 values, sizes = shingle_sets(texts[part], words)
-                owner = np.repeat(np.arange(len(sizes)), sizes)
-                often = counts[values % np.uint64(BUCKETS)]
-                order = np.lexsort((values, often, owner))
-                values, often = values[order], often[order]
-                cost = np.append(0.0, np.cumsum(np.maximum(often - usual, 0.0) + 1))
+                owner = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+                # Rare first: the level stands above the hash, the text above both.
+                level = levels[(values % np.uint64(BUCKETS)).astype(np.int64)].astype(np.uint64)
+                ordered = np.sort((owner << np.uint64(48)) | (level << places) | (values >> np.uint64(8))) & HASH
+                cost = np.append(0.0, np.cumsum(frequency[(ordered >> places).astype(np.int64)]))
                 starts = np.cumsum(sizes) - sizes
                 overlap = (percent * sizes + 99) // 100
                 need, best = np.zeros(len(sizes), dtype=np.int64), np.full(len(sizes), np.inf)
                 for match in range(1, LONGEST_MATCH + 1):
                     allowed = (sizes > 0) & (match <= overlap)
-                    reach = np.where(allowed, starts + sizes - overlap + match, starts)
-                    read = cost[reach] - cost[starts]
+                    read = cost[np.where(allowed, starts + sizes - overlap + match, starts)] - cost[starts]
                     # A candidate is read at least ``match`` times, which bounds their number.
                     estimate = np.where(allowed, read + CHECK_COST * read / match, np.inf)
                     need, best = np.where(estimate < best, match, need), np.minimum(estimate, best)
                 length = np.where(sizes > 0, sizes - overlap + need, 0)
                 ends = np.append(0, np.cumsum(length))
-                take = np.repeat(starts - ends[:-1], length) + np.arange(ends[-1])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0)[part.start : part.stop],
-                        pa.array(need, pa.int32()),
-                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[take].view(np.int64))),
-                    ],
-                    names=["id", "need", "prefix"],
-                )
-
-    return docs.mapInArrow(run, "id long, need int, prefix array<long>")
-
+                shingles = ordered[np.repeat(starts - ends[:-1], length) + np.arange(ends[-1])]
+                holder = np.repeat(ids[part], length)
+                spread = np.where(shingles >> places > 0, shards + mixed(holder.astype(np.uint64)) % np.uint64(shards), shingles % np.uint64(shards)).astype(np.int64)
+                order = np.argsort(spread, kind="stable")
+                found, first = np.unique(spread[order], return_index=True)
+                columns = [shingles[order].view(np.uint8).reshape(-1, 8)[:, :6], holder[order].astype(np.int64), np.repeat(need, length)[order].astype(np.uint8)]
+                cuts = list(zip(first, np.append(first[1:], len(order))))
+                packed = [pa.array([column[a:b].tobytes() for a, b in cuts], pa.binary()) for column in columns]
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), *packed], names=["shard", "shingles", "ids", "needs"])
+
+    def check(key: tuple, rows: pa.Table) -> pa.Table:
+        packed, ids, needs = (b"".join(rows.column(name).to_pylist()) for name in ("shingles", "ids", "needs"))
+        wide = np.zeros((len(needs), 8), dtype=np.uint8)
+        wide[:, :6] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, 6)
+        shingles, ids = wide.view(np.int64).ravel(), np.frombuffer(ids, dtype=np.int64)
+        order = np.lexsort((ids, shingles))
+        again = (shingles[order][1:] == shingles[order][:-1]) & (ids[order][1:] == ids[order][:-1])
+        order = order[np.append(True, ~again)[: len(order)]]
+        if key[0].as_py() < shards:
+            same = np.append(False, shingles[order][1:] == shingles[order][:-1])
+            order = order[same | np.append(same[1:], False)]
+        columns = (shingles[order], ids[order], np.frombuffer(needs, dtype=np.uint8)[order].astype(np.int32))
+        return pa.table(dict(zip(("shingle", "id", "need"), columns)))
+
+    packed = docs.mapInArrow(offer, "shard long, shingles binary, ids binary, needs binary")
+    return packed.groupBy("shard").applyInArrow(check, "shingle long, id long, need int")
+
+
+def _marks(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a bit for every id, to pass over most others."""
+    bit = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+    words = ids.select(F.shiftright(bit, 6).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {MARKS}L) & 63 as int))").alias("bit"))
+    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    marks = np.zeros(MARKS // 64, dtype=np.int64)
+    marks[found["word"].to_numpy(dtype=np.int64)] = found["bits"]
+    return marks
+
+
+def _sets_of(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
+    """``id`` and ``shingles`` of all documents in ``pairs``, and of few others.
+
+    Texts stay where they are; only the sets move, once, and lie by id.
+    """
+    spark = docs.sparkSession
+    marks = spark.sparkContext.broadcast(_marks(pairs.select(F.explode(F.array("a", "b")).alias("id"))))
 
-def _whole_sets(docs: DataFrame, words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            place = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array((marks.value[place >> 6] >> (place & 63)) & 1 == 1))
             texts = batch.column(1).to_pylist()
             for part in portions(texts):
                 values, sizes = shingle_sets(texts[part], words)
@@ -136,25 +195,54 @@ def _whole_sets(docs: DataFrame, words: int) -> DataFrame:
                     [batch.column(0)[part.start : part.stop], pa.ListArray.from_arrays(ends, pa.array(values.view(np.int64)))], names=["id", "shingles"]
                 )
 
-    return docs.mapInArrow(run, "id long, shingles array<long>")
+    found = docs.withColumn("mark", F.pmod(F.xxhash64("id"), F.lit(MARKS))).mapInArrow(run, "id long, shingles array<long>")
+    return found.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "id").dropDuplicates(["id"])
+
 
+def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose whole sets are similar enough.
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose whole sets are similar enough."""
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
+    ``b`` may stand in very many pairs. Its set is then repeated, once for
+    every ``MEETINGS`` of them, and each copy meets its share.
+    """
+    pairs = stored(pairs, "candidate-pairs")
+    sets = _sets_of(docs, pairs, words).persist(StorageLevel.DISK_ONLY)
+    shares = pairs.groupBy("b").agg(F.ceil(F.count("*") / MEETINGS).cast("int").alias("shares"))
+    placed = pairs.join(shares, "b").select("a", "b", F.pmod(F.xxhash64("a"), F.col("shares")).cast("int").alias("share"))
+    right = sets.join(shares.withColumnRenamed("b", "id"), "id").select(
+        F.col("id").alias("b"), F.col("shingles").alias("right"), F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
+    )
+    both = placed.join(right, ["b", "share"]).join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
     shared = F.size(F.array_intersect("left", "right"))
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", shared.alias("shared"), (F.size("left") + F.size("right")).alias("sizes"))
-    return both.where(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * percent).select("a", "b")
+    sized = both.select("a", "b", shared.alias("shared"), (F.size("left") + F.size("right")).alias("sizes"))
+    links = stored(sized.where(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * percent).select("a", "b"), "links")
+    sets.unpersist()
+    return links
 
 
 def _across(postings: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Postings with their document's component, without shingles of one component only."""
-    if groups is None:
-        return postings.withColumn("component", F.col("id"))
-    labelled = postings.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed_shingles = labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return labelled.join(mixed_shingles.select("shingle"), "shingle")
+    """Postings that can still lead from one component to another.
+
+    Shingles of one component only go, and so do documents left with fewer
+    shingles than any partner would have to share with them.
+    """
+    own = postings.withColumn("component", F.col("id")) if groups is None else postings.join(groups, "id", "left")
+    labelled = own.withColumn("component", F.coalesce("component", "id"))
+    several = (
+        labelled.groupBy("shingle")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("need").alias("least"))
+        .where("low < high")
+    )
+    open_postings = labelled.join(several.select("shingle", "least"), "shingle")
+    enough = open_postings.groupBy("id").agg(F.count("*").alias("held"), F.min("least").alias("least")).where("held >= least")
+    return open_postings.drop("least").join(enough.select("id"), "id", "left_semi")
+
+
+def _pairs_to_come(postings: DataFrame) -> tuple[float, int]:
+    """How many pairs a join of the postings makes at most, and their number."""
+    sizes = postings.groupBy("shingle").count()
+    pairs, rows = sizes.agg(F.sum(F.col("count") * (F.col("count") - 1.0) / 2), F.sum("count")).first()
+    return pairs or 0.0, rows or 0
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
@@ -166,35 +254,37 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     copies and stay; a row without an id takes no part and keeps a null
     component.
     """
+    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     first = stored(_sets(texts, words), "shingle-sets")
     sized = first.where("chunk is null").select("id", "n", "key1", "key2")
     counts = _bucket_counts(first.where("chunk is not null").select("chunk", "task", "counts"))
     # Documents with equal sets are one; the smallest id stands for them.
     same = sized.where("n > 0 and id is not null").groupBy("n", "key1", "key2").agg(F.min("id").alias("first"))
-    prefixes = _prefixes(texts.where("id is not null"), counts, words, percent).dropDuplicates(["id"])
-    prefixes = stored(prefixes.join(same.select(F.col("first").alias("id")), "id"), "prefixes")
-    all_postings = prefixes.select("id", "need", F.explode("prefix").alias("shingle"))
-    often = all_postings.groupBy("shingle").count().where("count > 1").select("shingle")
-    postings = stored(all_postings.join(often, "shingle"), "postings")
-    sets = stored(_whole_sets(texts.join(postings.select("id").distinct(), "id", "left_semi"), words).dropDuplicates(["id"]), "candidate-sets")
-
-    links, groups = None, None
+    total = sized.agg(F.sum("n")).first()[0] or 0
+    shards = max(64, -(-total * (100 - percent) // (100 * SHARD)))
+    known = texts.where("id is not null")
+    offered = _postings(known, _levels(counts), words, percent, shards)
+    postings = stored(offered.join(same.select(F.col("first").alias("id")), "id", "left_semi"), "postings")
+
+    links = spark.createDataFrame([], "a long, b long")
+    rest = stored(_across(postings, None), "open-postings")
     for turn in range(LEADER_ROUNDS):
-        open_postings = _across(postings, groups)
-        leader = F.min_by(F.struct("id", "component"), F.xxhash64(F.lit(turn), "id"))
-        leaders = open_postings.groupBy("shingle").agg(leader.alias("leader"))
+        pairs, rows = _pairs_to_come(rest)
+        if pairs <= 2 * rows:
+            break
+        leaders = rest.groupBy("shingle").agg(F.min_by(F.struct("id", "component"), F.xxhash64(F.lit(turn), "id")).alias("leader"))
         pairs = (
-            open_postings.join(leaders, "shingle")
+            rest.join(leaders, "shingle")
             .where("component != leader.component")
-            .select(F.greatest("id", "leader.id").alias("a"), F.least("id", "leader.id").alias("b"))
-            .distinct()
+            .groupBy(F.col("id").alias("a"), F.col("leader.id").alias("b"))
+            .agg(F.count("*").alias("shared"), F.min("need").alias("need"))
+            .where("shared >= need")
+            .select("a", "b")
         )
-        found = stored(_linked(pairs, sets, percent), "links")
-        links = found if links is None else links.union(found)
-        groups = components(links)
+        links = links.union(_linked(pairs, known, words, percent))
+        rest = stored(_across(rest.drop("component"), components(links)), "open-postings")
 
-    rest = stored(_across(postings, groups), "postings")
     other = rest.select("shingle", F.col("id").alias("b"), F.col("need").alias("other_need"), F.col("component").alias("other"))
     pairs = (
         rest.join(other, "shingle")
@@ -204,7 +294,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .where("shared >= least")
         .select("a", "b")
     )
-    groups = components(links.union(_linked(pairs, sets, percent)))
+    groups = components(links.union(_linked(pairs, known, words, percent)))
     members = sized.join(same, ["n", "key1", "key2"], "left").join(groups.withColumnRenamed("id", "first"), "first", "left")
     return members.select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "first", "id").alias("component"))
 

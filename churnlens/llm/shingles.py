@@ -1,4 +1,4 @@
-"""Distinct word shingles of many texts at once, as 64-bit hashes.
+"""Distinct word shingles of many texts at once, as 48-bit hashes.
 
 White space is space and the control characters from tab to carriage return;
 A to Z count as lower case. A text with fewer words than a shingle holds is
@@ -8,10 +8,13 @@ one shingle; a text without words has none.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 
-PORTION = 2_000_000
+# Texts handled at once: about this many characters, and at most so many texts.
+PORTION, TEXTS = 1_000_000, 60_000
+HASH = np.uint64(2**48 - 1)
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _BYTES = np.random.default_rng(20).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE, _ODD = 0x9E3779B97F4A7C17, np.uint64(0xD6E8FEB86659FD93)
@@ -24,8 +27,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+@lru_cache(maxsize=4)
+def _powers_to(base: int, bits: int) -> np.ndarray:
+    return np.cumprod(np.append(np.uint64(1), np.full(2**bits, base % 2**64, dtype=np.uint64)), dtype=np.uint64)
+
+
 def _powers(base: int, n: int) -> np.ndarray:
-    return np.cumprod(np.append(np.uint64(1), np.full(n, base % 2**64, dtype=np.uint64)), dtype=np.uint64)
+    return _powers_to(base, max(n.bit_length(), 16))[:n]
 
 
 def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -33,7 +41,7 @@ def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     inside = np.concatenate([[False], ~_SPACE[data], [False]])
     change = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = change[::2], change[1::2]
-    sums = np.append(np.uint64(0), np.cumsum(_BYTES[data] * _powers(_BASE, len(data))[:-1], dtype=np.uint64))
+    sums = np.append(np.uint64(0), np.cumsum(_BYTES[data] * _powers(_BASE, len(data)), dtype=np.uint64))
     # A word's sum is brought back to position 0, so that place doesn't matter.
     back = _powers(pow(_BASE, -1, 2**64), len(data))[starts]
     return starts, mixed((sums[ends] - sums[starts]) * back)
@@ -54,19 +62,18 @@ def shingle_sets(texts: list[str | None], words: int = 5) -> tuple[np.ndarray, n
     for k in range(words):
         word = hashes[np.minimum(at + k, len(hashes) - 1)]
         total += np.where(place[at] + k < count[owner[at]], mixed(word + np.uint64(k + 1)), np.uint64(0))
-    values, owner = mixed(total), owner[at]
-    order = np.lexsort((values, owner))
-    values, owner = values[order], owner[order]
-    new = np.append(True, (values[1:] != values[:-1]) | (owner[1:] != owner[:-1]))[: len(values)]
-    return values[new], np.bincount(owner[new], minlength=len(texts))
+    # The text's number above the hash sorts both at once.
+    keys = np.sort((owner[at].astype(np.uint64) << np.uint64(48)) | (mixed(total) >> np.uint64(16)))
+    keys = keys[np.append(True, keys[1:] != keys[:-1])[: len(keys)]]
+    return keys & HASH, np.bincount((keys >> np.uint64(48)).astype(np.int64), minlength=len(texts))
 
 
 def portions(texts: list[str | None]) -> Iterator[slice]:
-    """Runs of texts of about ``PORTION`` characters together."""
+    """Runs of texts that ``shingle_sets`` takes at once."""
     start, size = 0, 0
     for i, text in enumerate(texts):
         size += len(text or "")
-        if size >= PORTION:
+        if size >= PORTION or i + 1 - start == TEXTS:
             yield slice(start, i + 1)
             start, size = i + 1, 0
     if start < len(texts):
