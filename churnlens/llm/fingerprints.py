@@ -68,27 +68,25 @@ def with_next(docs: DataFrame, share: int = 4) -> DataFrame:
     ``edited`` (the last ``n_chars / share`` characters replaced by the first
     as many of the next document by id; after the last comes the first) and
     ``next_pieces``. A null text counts as empty. Of several rows with one id,
-    one text is used. Only ids and lengths are put in order; texts move by id.
+    one text is used; rows without an id take no part. Only ids and lengths
+    are put in order. Texts move once, by id, and their first parts once more.
     """
     checkpoint_root(docs.sparkSession)
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("version", F.xxhash64("text"))
-    ids = texts.groupBy("doc_id").agg(F.min(F.struct("version", F.char_length("text").alias("n_chars"))).alias("of"))
-    ranked = row_numbers(ids.select("doc_id", "of.version", "of.n_chars"), [F.col("doc_id").asc_nulls_first()])
+    texts = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    version = F.xxhash64("text")
+    ids = texts.groupBy("doc_id").agg(F.min(F.struct(version.alias("version"), F.char_length("text").alias("n_chars"))).alias("of"))
+    ranked = row_numbers(ids.select("doc_id", "of.n_chars"), [F.col("doc_id")])
     n = max(ranked.count(), 1)
     before = ranked.select(
         (F.col("rank") % n + 1).alias("rank"), F.col("doc_id").alias("previous"), F.floor(F.col("n_chars") / share).cast("int").alias("wanted")
     )
-    links = ranked.join(before, "rank").select(F.col("doc_id").alias("id"), F.col("version").alias("v"), "n_chars", "previous", "wanted")
-    own = (
-        texts.join(links, texts["doc_id"].eqNullSafe(links["id"]) & (texts["version"] == links["v"]))
-        .select("doc_id", "text", "n_chars", "previous", "wanted")
-        .dropDuplicates(["doc_id"])
-    )
+    links = ranked.join(before, "rank").select("doc_id", "n_chars", "previous", "wanted")
+    own = texts.groupBy("doc_id").agg(F.min_by("text", version).alias("text")).join(links, "doc_id")
     given = own.select(
-        F.col("previous").alias("to"), F.expr("substring(text, 1, wanted)").alias("start"), pieces(F.col("text")).alias("next_pieces")
+        F.col("previous").alias("doc_id"), F.expr("substring(text, 1, wanted)").alias("start"), pieces(F.col("text")).alias("next_pieces")
     )
     kept = F.expr("substring(text, 1, n_chars - cast(floor(n_chars / %d) as int))" % share)
-    return own.join(given, own["doc_id"].eqNullSafe(given["to"])).select(
+    return own.join(given, "doc_id").select(
         "doc_id", "text", "n_chars", F.concat(kept, "start").alias("edited"), "next_pieces"
     )
 
