@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ MARKER = "▁"
 CHUNK = re.compile(" *[^ ]+| +")
 TABLE_CHUNKS = 500_000
 # Texts are handled in portions of about this many characters.
-PORTION = 2_000_000
+PORTION = 500_000
 
 
 class ChunkTable:
@@ -47,7 +48,7 @@ class ChunkTable:
             self.clear()
         # The model puts one marker before every text that isn't empty.
         chunks = [CHUNK.findall(" " + text.replace(MARKER, " ")) if text else [] for text in texts]
-        new = list({chunk: None for words in chunks for chunk in words if chunk not in self.rows})
+        new = list(set(chain.from_iterable(chunks)) - self.rows.keys())
         if new:
             found = self.model.encode([chunk[1:] for chunk in new], num_threads=1)
             # A chunk of one marker alone is what is left of a text that ends there.
@@ -55,7 +56,7 @@ class ChunkTable:
             self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
             self.starts = np.append(self.starts, self.starts[-1] + np.cumsum([len(ids) for ids in found]))
             self.ids = np.append(self.ids, np.concatenate([np.array(ids, dtype=np.int32) for ids in found]))
-        order = np.fromiter((self.rows[chunk] for words in chunks for chunk in words), dtype=np.int64)
+        order = np.fromiter(map(self.rows.__getitem__, chain.from_iterable(chunks)), dtype=np.int64)
         sizes = self.starts[order + 1] - self.starts[order]
         ends = np.append(0, np.cumsum(sizes))
         ids = self.ids[np.repeat(self.starts[order] - ends[:-1], sizes) + np.arange(ends[-1])]
@@ -97,16 +98,40 @@ def encode(docs: DataFrame, id_col: str, text_col: str, model_file: str) -> Data
     return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, ids array<int>")
 
 
+class PieceBytes:
+    """What every piece stands for, as bytes stored end to end."""
+
+    def __init__(self, model_file: str):
+        self.model = SentencePieceProcessor(model_file=model_file)
+        every = range(self.model.get_piece_size())
+        self.plain = np.array([not (self.model.is_control(i) or self.model.is_unknown(i)) for i in every])
+        byte = lambda i: bytes([int(self.model.id_to_piece(i)[3:5], 16)])
+        pieces = [byte(i) if self.model.is_byte(i) else self.model.id_to_piece(i).replace(MARKER, " ").encode() for i in every]
+        self.sizes = np.array([len(piece) for piece in pieces])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.bytes = np.frombuffer(b"".join(pieces), dtype=np.uint8)
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of one document's ids, as the library gives it."""
+        if self.plain[ids].all():
+            sizes = self.sizes[ids]
+            ends = np.cumsum(sizes)
+            data = self.bytes[np.repeat(self.starts[ids] - ends + sizes, sizes) + np.arange(sizes.sum())].tobytes()
+            try:
+                return data.removeprefix(b" ").decode()
+            except UnicodeDecodeError:  # ids that cut a character: the library says how they read
+                pass
+        return self.model.decode(ids.tolist())
+
+
 def decode(encoded: DataFrame, id_col: str, model_file: str) -> DataFrame:
     """``id_col``, ``ids`` and ``text``: the text that each row's ids stand for (null: empty)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = SentencePieceProcessor(model_file=model_file)
+        pieces = PieceBytes(model_file)
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
-                texts = [model.decode(ids) if ids else "" for ids in part.column(1).to_pylist()]
-                yield part.append_column("text", pa.array(texts, pa.string()))
+            texts = [pieces.decode(ids.values.to_numpy()) if ids.is_valid and len(ids) else "" for ids in batch.column(1)]
+            yield batch.append_column("text", pa.array(texts, pa.string()))
 
     kind = encoded.schema[id_col].dataType.simpleString()
     return encoded.select(id_col, "ids").mapInArrow(run, f"`{id_col}` {kind}, ids array<int>, text string")
