@@ -29,11 +29,11 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 def neighbour_graph(points: np.ndarray, k: int) -> np.ndarray:
     """The k nearest other points of each unit vector, by blocks of rows."""
-    found = []
-    for start in range(0, len(points), 1_000):
-        scores = points[start : start + 1_000] @ points.T
-        scores[np.arange(len(scores)), start + np.arange(len(scores))] = -np.inf
-        found.append(np.argpartition(-scores, k - 1, axis=1)[:, :k])
+    found, points = [], points.astype(np.float32)
+    for start in range(0, len(points), 200):
+        scores = -points[start : start + 200] @ points.T
+        scores[np.arange(len(scores)), start + np.arange(len(scores))] = np.inf
+        found.append(np.argpartition(scores, k - 1, axis=1)[:, :k].copy())
     return np.concatenate(found)
 
 
@@ -145,7 +145,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, sample: int = 10_00
     size, total = sizes[0]
     good = good.where(F.size("vector") == size)
     drawn = good.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < min(1.0, sample / total) * 1_000_000)
-    points = np.array([row[0] for row in drawn.select("vector").collect()]).reshape(-1, size)
+    points = np.array(drawn.select("vector").toPandas()["vector"].tolist(), dtype=np.float64).reshape(-1, size)
     parts = int(np.clip(total // rows_per_part, 1, max(1, len(points) // 150)))
     router = fit_router(points, parts, recall)
     shared = spark.sparkContext.broadcast(router)
