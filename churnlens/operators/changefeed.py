@@ -165,7 +165,8 @@ def visible(state: DataFrame) -> DataFrame:
 
 def apply_feed(services: DataFrame, feed: DataFrame, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
     """Service state after every valid message of ``feed``, in one batch."""
-    latest = latest_per_customer(valid_messages(feed, spec), spec)
+    # Copies of a message can't change which one is latest, so they stay.
+    latest = latest_per_customer(feed.where(rejection_reason(spec).isNull()), spec)
     return visible(merge_state(initial_state(services, spec), latest, spec))
 
 
@@ -179,7 +180,8 @@ def refresh_services(services: DataFrame, feed: DataFrame, spec: DatasetSpec = D
     for them either.
     """
     cols = service_columns(spec)
-    latest = latest_per_customer(valid_messages(feed, spec), spec)
+    # Copies of a message can't change which one is latest, so they stay.
+    latest = latest_per_customer(feed.where(rejection_reason(spec).isNull()), spec)
     r, m = services.alias("r"), latest.alias("m")
     joined = r.join(m, F.col("r." + spec.key) == F.col("m." + spec.key), "left")
     kept = joined.where(F.col("m.op").isNull() | (F.col("m.op") != "delete"))

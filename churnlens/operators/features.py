@@ -28,44 +28,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.columns import as_double, quote
-from churnlens.operators.ordered import running_totals
+from churnlens.operators.quantiles import exact_quantiles
 from churnlens.operators.profile import feature_columns, mode_of_counts, value_counts
 from churnlens.spec import DEFAULT_SPEC, DatasetSpec
 
 
 def exact_medians(df: DataFrame, columns: list[str]) -> dict[str, float]:
-    """Median of the non-null values of each column; columns with none are absent.
-
-    Each column is reduced to (value, count) pairs, running counts over
-    (column, value) give each value's rank range, and only the one or two
-    values holding the middle ranks are kept. An even count averages them.
-    """
-    if not columns:
-        return {}
-    types = dict((f.name, f.dataType) for f in df.schema.fields)
-    pairs = F.array(*(F.struct(F.lit(i).alias("i"), as_double(c, types[c]).alias("v")) for i, c in enumerate(columns)))
-    stacked = df.select(F.inline(pairs)).where(F.col("v").isNotNull())
-    counts = stacked.groupBy("i", "v").agg(F.count(F.lit(1)).alias("c"))
-    sizes = {int(r.i): int(r.n) for r in counts.groupBy("i").agg(F.sum("c").alias("n")).collect()}
-    if not sizes:
-        return {}
-    offset, lo, hi = F.lit(0), F.lit(None), F.lit(None)
-    run = 0
-    for i in sorted(sizes):
-        n = sizes[i]
-        offset = F.when(F.col("i") == i, F.lit(run)).otherwise(offset)
-        lo = F.when(F.col("i") == i, F.lit((n + 1) // 2)).otherwise(lo)
-        hi = F.when(F.col("i") == i, F.lit(n // 2 + 1)).otherwise(hi)
-        run += n
-    ranked = running_totals(counts, [F.col("i"), F.col("v")], {"end": F.col("c")})
-    end = F.col("end") - offset
-    start = end - F.col("c") + 1
-    holds_lo = (start <= lo) & (lo <= end)
-    holds_hi = (start <= hi) & (hi <= end)
-    mid = ranked.where(holds_lo | holds_hi).groupBy("i").agg(
-        F.max(F.when(holds_lo, F.col("v"))).alias("a"), F.max(F.when(holds_hi, F.col("v"))).alias("b")
-    )
-    return {columns[int(r.i)]: (r.a + r.b) / 2.0 for r in mid.collect()}
+    """Median of the non-null values of each column; columns with none are absent."""
+    return {c: q[0] for c, q in exact_quantiles(df, columns, (0.5,)).items()}
 
 
 def moments_after_fill(df: DataFrame, medians: dict[str, float]) -> dict[str, tuple[float, float]]:

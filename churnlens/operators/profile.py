@@ -23,6 +23,7 @@ from churnlens.functions.columns import (
     round_half_even,
     string_fields,
 )
+from churnlens.operators.quantiles import exact_quantiles
 from churnlens.spec import DEFAULT_SPEC, DatasetSpec
 
 QUANTILES = (0.25, 0.5, 0.75)
@@ -66,12 +67,12 @@ def table_info(df: DataFrame) -> DataFrame:
 def describe_numeric(df: DataFrame, columns: list[str] | None = None, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per numeric column.
 
-    Quartiles are exact (``percentile`` interpolates between order statistics
-    like the usual ``(n - 1) * q`` rule). Its memory grows with the number of
-    distinct values per column; ``approx_describe_numeric`` is the bounded
-    alternative for continuous columns at very large scale.
+    Quartiles are exact and interpolate between order statistics by the usual
+    ``(n - 1) * q`` rule. ``approx_describe_numeric`` is the one-pass
+    alternative. The table is read several times, so pass a stored one.
     """
     columns = columns if columns is not None else measure_columns(df, spec, with_target=True)
+    quart = exact_quantiles(df, columns, QUANTILES)
     types = dict((f.name, f.dataType) for f in df.schema.fields)
     aggs = []
     for i, c in enumerate(columns):
@@ -81,7 +82,6 @@ def describe_numeric(df: DataFrame, columns: list[str] | None = None, spec: Data
             F.avg(v).alias(f"mean{i}"),
             F.stddev_samp(v).alias(f"std{i}"),
             F.min(v).alias(f"min{i}"),
-            F.percentile(v, list(QUANTILES)).alias(f"q{i}"),
             F.max(v).alias(f"max{i}"),
         ]
     one = df.agg(*aggs)
@@ -92,9 +92,9 @@ def describe_numeric(df: DataFrame, columns: list[str] | None = None, spec: Data
             F.col(f"mean{i}").alias("mean"),
             F.when(F.col(f"n{i}") >= 2, F.col(f"std{i}")).alias("std"),
             F.col(f"min{i}").alias("min"),
-            F.col(f"q{i}")[0].alias("p25"),
-            F.col(f"q{i}")[1].alias("p50"),
-            F.col(f"q{i}")[2].alias("p75"),
+            F.lit(quart[c][0] if c in quart else None).cast("double").alias("p25"),
+            F.lit(quart[c][1] if c in quart else None).cast("double").alias("p50"),
+            F.lit(quart[c][2] if c in quart else None).cast("double").alias("p75"),
             F.col(f"max{i}").alias("max"),
         )
         for i, c in enumerate(columns)
@@ -143,7 +143,7 @@ def missing_report(df: DataFrame) -> DataFrame:
         F.struct(
             F.lit(f.name).alias("column_name"),
             F.col(f"m{i}").alias("n_missing"),
-            round_half_even(F.lit(100.0) * ratio_or_null(F.col(f"m{i}"), F.col("n_rows")), 2).alias("pct"),
+            round_half_even(ratio_or_null(F.lit(100.0) * F.col(f"m{i}"), F.col("n_rows")), 2).alias("pct"),
         )
         for i, f in enumerate(fields)
     ]
@@ -224,10 +224,7 @@ def zscore_outliers(
 
 
 def _quartiles(df: DataFrame, columns: list[str]) -> dict[str, list | None]:
-    types = dict((f.name, f.dataType) for f in df.schema.fields)
-    aggs = [F.percentile(as_double(c, types[c]), list(QUANTILES)).alias(f"q{i}") for i, c in enumerate(columns)]
-    row = df.agg(*aggs).first()
-    return {c: row[f"q{i}"] for i, c in enumerate(columns)}
+    return dict.fromkeys(columns) | exact_quantiles(df, columns, QUANTILES)
 
 
 def _fences(q: list | None, k: float = 1.5):

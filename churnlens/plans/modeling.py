@@ -175,12 +175,16 @@ MODEL_NAMES = ("dummy_classifier", "logistic_regression")
 def compare_baselines(
     spark: SparkSession, data_dir: str, model: str = "all", test_size: float = 0.2, seed: int = 42
 ) -> DataFrame:
-    """Test metrics of the majority-class and logistic baselines on one split."""
+    """Test metrics of the majority-class and logistic baselines on one split.
+
+    Each model's result row is also appended to the runs table.
+    """
     names = MODEL_NAMES if model == "all" else (model,)
     unknown = set(names) - set(MODEL_NAMES)
     if unknown:
         raise ValueError(f"unknown model {sorted(unknown)}; choose from {MODEL_NAMES} or 'all'")
     table = split_table(spark, data_dir, test_size, seed)
+    out_dir = run_folder(spark, "compare_baselines")
     parts = []
     for name in names:
         if name == "dummy_classifier":
@@ -188,8 +192,8 @@ def compare_baselines(
         else:
             _, fitted_model = train_logistic(table)
             scored = _scored(fitted_model, _test(table))
-        m = evaluation.classification_metrics(scored)
-        parts.append(m.select(F.lit(name).alias("model_name"), "accuracy", "precision", "recall", "f1", "roc_auc"))
+        run = record_run(spark, data_dir, name, store(scored, f"{out_dir}/scores-{name}"), table, out_dir, test_size, seed)
+        parts.append(run.select("model_name", "accuracy", "precision", "recall", "f1", "roc_auc"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -197,7 +201,10 @@ def compare_baselines(
 
 
 def baseline_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.confusion_matrix(baseline(spark, data_dir).test_scores)
+    """Trains and records the logistic baseline; its test confusion matrix, as written beside the result row."""
+    out_dir = run_folder(spark, "baseline_confusion_matrix")
+    baseline_training_run(spark, data_dir, out_dir)
+    return spark.read.parquet(out_dir + "/confusion_matrix_table")
 
 
 def cross_validated_logistic(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -241,40 +248,36 @@ def load_model(path: str) -> PipelineModel:
 
 
 def runs_table(spark: SparkSession) -> str:
-    """Where every training run appends its result row."""
-    return checkpoint_root(spark).rstrip("/") + "/baseline_runs"
+    """Where every training run appends its result row.
 
+    It lies directly in the configured folder, which later sessions share.
+    """
+    return spark.conf.get("spark.checkpoint.dir", checkpoint_root(spark)).rstrip("/") + "/baseline_runs"
 
-def baseline_training_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit and evaluate the weighted logistic baseline and record the run.
 
-    Writes, under ``out_dir``: the dataset manifest (JSON), the ordered
-    feature names (JSON), the test confusion matrix (JSON), the saved model
-    with its five example rows; then appends the result row to the runs
-    table and returns it.
-    """
-    out_dir = out_dir or run_folder(spark, "baseline_training_run")
-    spec = DEFAULT_SPEC
-    table = split_table(spark, data_dir)
-    train = _train(table)
-    fitted, model = train_logistic(table, spec)
+def record_run(
+    spark: SparkSession,
+    data_dir: str,
+    model_name: str,
+    scores: DataFrame,
+    table: DataFrame,
+    out_dir: str,
+    test_size: float = DEFAULT_SPEC.test_size,
+    seed: int = DEFAULT_SPEC.seed,
+    spec: DatasetSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """One result row for a trained model: settings, data version and test metrics.
 
-    manifest = files.manifest(spark, data_dir, spec)
-    files.write_manifest(manifest, out_dir + "/manifest")
-    info = manifest.select(
+    The row is written under ``out_dir`` and appended to the runs table.
+    """
+    info = files.manifest(spark, data_dir, spec).select(
         "dataset_name", "dataset_version", F.array_join(F.transform("files", lambda f: f["name"]), ",").alias("names")
     ).collect()[0]
-    catalog_frame(spark, fitted).coalesce(1).write.mode("overwrite").json(out_dir + "/feature_names")
-    scores = store(_scored(model, _test(table), spec), out_dir + "/test_scores")
-    evaluation.confusion_matrix(scores).coalesce(1).write.mode("overwrite").json(out_dir + "/confusion_matrix")
-    save_model(model, train, out_dir, spec)
-
-    numeric, categorical = feature_columns(train, spec)
-    metrics = evaluation.classification_metrics(scores)
-    row = metrics.select(
-        F.lit("logistic_regression").alias("model_name"),
-        F.lit(spec.seed).cast("int").alias("random_seed"),
-        F.lit(spec.test_size).cast("double").alias("test_size"),
+    numeric, categorical = feature_columns(table.drop("split"), spec)
+    row = evaluation.classification_metrics(scores).select(
+        F.lit(model_name).alias("model_name"),
+        F.lit(seed).cast("int").alias("random_seed"),
+        F.lit(test_size).cast("double").alias("test_size"),
         F.lit(spec.target).alias("target_column"),
         F.lit(table.count()).cast("bigint").alias("n_rows"),
         F.lit(len(numeric) + len(categorical)).cast("int").alias("n_features"),
@@ -289,11 +292,36 @@ def baseline_training_run(spark: SparkSession, data_dir: str, out_dir: str | Non
         "f1",
         "roc_auc",
     )
-    row = store(row, out_dir + "/result")
+    row = store(row, f"{out_dir}/result-{model_name}")
     row.write.mode("append").parquet(runs_table(spark))
     return row
 
 
+def baseline_training_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit and evaluate the weighted logistic baseline and record the run.
+
+    Writes, under ``out_dir``: the dataset manifest (JSON), the ordered
+    feature names (JSON), the test confusion matrix (JSON), the saved model
+    with its five example rows; then appends the result row to the runs
+    table and returns it.
+    """
+    out_dir = out_dir or run_folder(spark, "baseline_training_run")
+    spec = DEFAULT_SPEC
+    table = split_table(spark, data_dir)
+    train = _train(table)
+    fitted, model = train_logistic(table, spec)
+
+    manifest = files.manifest(spark, data_dir, spec)
+    files.write_manifest(manifest, out_dir + "/manifest")
+    catalog_frame(spark, fitted).coalesce(1).write.mode("overwrite").json(out_dir + "/feature_names")
+    scores = store(_scored(model, _test(table), spec), out_dir + "/test_scores")
+    matrix = store(evaluation.confusion_matrix(scores), out_dir + "/confusion_matrix_table")
+    matrix.coalesce(1).write.mode("overwrite").json(out_dir + "/confusion_matrix")
+    save_model(model, train, out_dir, spec)
+
+    return record_run(spark, data_dir, "logistic_regression", scores, table, out_dir, spec=spec)
+
+
 def daily_batch_scoring(
     spark: SparkSession,
     data_dir: str,

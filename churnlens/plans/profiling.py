@@ -13,12 +13,21 @@ from churnlens.session import run_folder
 from churnlens.spec import DEFAULT_SPEC
 
 
+def _stored_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric columns of the customer table, joined once and stored for several passes."""
+    table = customer_table(spark, data_dir)
+    numeric = table.select(*(quote(f.name) for f in table.schema.fields if isinstance(f.dataType, NumericType)))
+    path = run_folder(spark, "customer-measures")
+    numeric.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.table_info(customer_table(spark, data_dir))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.describe_numeric(customer_table(spark, data_dir))
+    return profile.describe_numeric(_stored_measures(spark, data_dir))
 
 
 def approx_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,15 +51,15 @@ def imbalance_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.zscore_outliers(customer_table(spark, data_dir))
+    return profile.zscore_outliers(_stored_measures(spark, data_dir))
 
 
 def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.boxplot_stats(customer_table(spark, data_dir))
+    return profile.boxplot_stats(_stored_measures(spark, data_dir))
 
 
 def outlier_capping(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.outlier_capping(customer_table(spark, data_dir))
+    return profile.outlier_capping(_stored_measures(spark, data_dir))
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:

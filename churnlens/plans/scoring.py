@@ -14,7 +14,7 @@ from churnlens.functions.columns import binary_label, col
 from churnlens.operators import evaluation
 from churnlens.operators.models import rule_scores
 from churnlens.plans.customer import customer_table
-from churnlens.plans.modeling import baseline_training_run
+from churnlens.plans.modeling import baseline_training_run, store
 from churnlens.session import run_folder
 from churnlens.sources.tables import clean_source, read_source
 from churnlens.streaming.scoring import latest_scores, run_incremental_scoring
@@ -218,5 +218,6 @@ def incremental_scoring_stream(spark: SparkSession, data_dir: str, out_dir: str
     out_dir = out_dir or run_folder(spark, "incremental_scoring")
     model_dir = out_dir + "/baseline"
     baseline_training_run(spark, data_dir, model_dir)
-    run_incremental_scoring(spark, data_dir, customer_table(spark, data_dir), model_dir, out_dir)
+    profiles = store(customer_table(spark, data_dir), out_dir + "/profiles")
+    run_incremental_scoring(spark, data_dir, profiles, model_dir, out_dir)
     return latest_scores(spark, out_dir)

@@ -44,12 +44,19 @@ def drop_exact(df: DataFrame, names) -> DataFrame:
 def read_source(
     spark: SparkSession, data_dir: str, table: str, schema: StructType | None = None, spec: DatasetSpec = DEFAULT_SPEC
 ) -> DataFrame:
-    """One raw source as stored, read with its declared schema."""
-    schema = schema or SOURCE_SCHEMAS.get(table)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(join_path(data_dir, spec.source_file(table)))
+    """One raw source with every column its files hold, in their order.
+
+    Declared columns get their declared types, and others keep the stored
+    ones. A declared column that the files lack is an error, since jobs would
+    otherwise take its values for missing.
+    """
+    declared = {f.name: f.dataType for f in (schema or SOURCE_SCHEMAS.get(table) or StructType([])).fields}
+    raw = spark.read.parquet(join_path(data_dir, spec.source_file(table)))
+    if absent := [name for name in declared if name not in raw.columns]:
+        raise ValueError(f"source {table!r} lacks the columns {absent}")
+    return raw.select(
+        *(col(f.name) if declared.get(f.name, f.dataType) == f.dataType else col(f.name).cast(declared[f.name]).alias(f.name) for f in raw.schema.fields)
+    )
 
 
 def clean_source(raw: DataFrame, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:

@@ -21,7 +21,7 @@ Two streams read the feed's Parquet files as they land:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators import changefeed as cf
@@ -30,7 +30,7 @@ from churnlens.sources.tables import clean_source, join_path, read_source
 from churnlens.spec import DEFAULT_SPEC, DatasetSpec
 
 # A window closes this long after its end; later messages are too late.
-ALLOWED_LATENESS = "7 days"
+ALLOWED_LATENESS_MICROS = 7 * 24 * 3600 * 1_000_000
 WINDOW = "1 hour"
 # The watermark trails the latest effective time by the allowed lateness plus
 # one window, so a message inside the allowed lateness is never dropped by the
@@ -112,7 +112,7 @@ def run_feed_merge(
         cf.quarantined(batch, spec).write.mode("overwrite").parquet(join_path(quarantine_root, f"batch={batch_id}"))
         earlier = [v for v in _committed_versions(session, state_root) if v < batch_id]
         previous = session.read.parquet(state_path(state_root, earlier[-1] if earlier else None))
-        latest = cf.latest_per_customer(cf.valid_messages(batch, spec), spec)
+        latest = cf.latest_per_customer(batch.where(cf.rejection_reason(spec).isNull()), spec)
         merged = cf.merge_state(previous, latest, spec)
         merged.write.mode("overwrite").parquet(state_path(state_root, batch_id))
 
@@ -132,6 +132,11 @@ def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return cf.one_per_update(side.select("update_id", "customer_id", "op", "reason", "loaded_at"))
 
 
+def _in_time() -> Column:
+    """Loaded at most 7 days after the window ``w`` ends, whatever the session's time zone."""
+    return F.unix_micros("loaded_at") <= F.unix_micros("w.end") + ALLOWED_LATENESS_MICROS
+
+
 def hourly_counts_stream(feed: DataFrame, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
     """window_start, window_end, op, n_messages, n_customers per closed window.
 
@@ -142,7 +147,7 @@ def hourly_counts_stream(feed: DataFrame, spec: DatasetSpec = DEFAULT_SPEC) -> D
     valid = feed.where(cf.rejection_reason(spec).isNull()).withWatermark("effective_at", WATERMARK_DELAY)
     once = valid.dropDuplicatesWithinWatermark(["update_id"])
     windowed = once.withColumn("w", F.window("effective_at", WINDOW))
-    in_time = windowed.where(F.col("loaded_at") <= F.col("w.end") + F.expr(f"INTERVAL {ALLOWED_LATENESS}"))
+    in_time = windowed.where(_in_time())
     per_customer = in_time.groupBy(F.col("w").alias("window"), "op", "customer_id").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -162,7 +167,7 @@ def hourly_counts_batch(feed: DataFrame, spec: DatasetSpec = DEFAULT_SPEC) -> Da
     """The same counts over a finished feed in one batch, for every window
     (closed or not)."""
     valid = cf.valid_messages(feed, spec).withColumn("w", F.window("effective_at", WINDOW))
-    in_time = valid.where(F.col("loaded_at") <= F.col("w.end") + F.expr(f"INTERVAL {ALLOWED_LATENESS}"))
+    in_time = valid.where(_in_time())
     return in_time.groupBy("w", "op").agg(
         F.count(F.lit(1)).alias("n_messages"), F.countDistinct("customer_id").alias("n_customers")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "op", "n_messages", "n_customers")

@@ -5,9 +5,9 @@ customer (latest effective_at, then update_id). Upserts for customers of the
 customer table replace that customer's eight service columns and are scored
 by the saved model; upserts the model cannot score (a customer it has no
 profile for, or no saved model at all) are scored by the tenure-and-contract
-rule from the message itself. Deletes are not scored. Every batch writes its
-scores to its own folder, so a batch re-run after a failure replaces exactly
-its own output.
+rule from the message itself. Deletes are written without a score, so that
+they also end scores from other batches. Every batch writes to its own folder,
+so a batch re-run after a failure replaces exactly its own output.
 """
 
 from __future__ import annotations
@@ -26,6 +26,21 @@ from churnlens.streaming.feed import feed_stream
 OUTPUT_COLUMNS = ("customerid", "update_id", "effective_at", "score", "prediction", "scored_by")
 
 
+DELETED = "deleted"
+
+
+def deciding_messages(changes: DataFrame, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
+    """The latest valid message of each customer; redelivered copies don't matter to it."""
+    return cf.latest_per_customer(changes.where(cf.rejection_reason(spec).isNull()), spec)
+
+
+def deletions(changes: DataFrame, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
+    """Rows in the shape of scores for customers whose deciding message is a delete."""
+    gone = deciding_messages(changes, spec).where(F.col("op") == "delete")
+    nothing = (F.lit(None).cast("double").alias("score"), F.lit(None).cast("int").alias("prediction"))
+    return gone.select(spec.key, "update_id", "effective_at", *nothing, F.lit(DELETED).alias("scored_by"))
+
+
 def rescore(
     changes: DataFrame, profiles: DataFrame, model: PipelineModel | None, spec: DatasetSpec = DEFAULT_SPEC
 ) -> DataFrame:
@@ -34,7 +49,7 @@ def rescore(
     ``profiles`` is the customer table; a customer with several profile rows
     is scored once per row, as the batch scoring does.
     """
-    latest = cf.latest_per_customer(cf.valid_messages(changes, spec), spec).where(F.col("op") == "upsert")
+    latest = deciding_messages(changes, spec).where(F.col("op") == "upsert")
     service_cols = cf.service_columns(spec)
     if model is None:
         by_rule = rule_scores(latest)
@@ -67,7 +82,7 @@ def run_incremental_scoring(
     model = PipelineModel.load(join_path(model_dir, "model")) if model_dir else None
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        out = rescore(batch, profiles, model, spec)
+        out = rescore(batch, profiles, model, spec).unionByName(deletions(batch, spec))
         out.write.mode("overwrite").parquet(join_path(out_dir, f"scores/batch={batch_id}"))
 
     query = (
@@ -81,12 +96,12 @@ def run_incremental_scoring(
 
 
 def latest_scores(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest score of each customer over all batches written so far."""
-    scores = spark.read.parquet(join_path(out_dir, "scores"))
-    # A customer scored by the model from several profile rows keeps each row;
-    # the newest message decides which batch's rows stand.
-    newest = scores.groupBy("customerid").agg(F.max(F.struct("effective_at", "update_id")).alias("k"))
-    joined = scores.join(newest, "customerid").where(
-        F.struct("effective_at", "update_id") == F.col("k")
-    )
-    return joined.select(*OUTPUT_COLUMNS).dropDuplicates()
+    """One newest score per customer over all batches written so far.
+
+    The newest message decides, whichever batch it came in, and a customer
+    whose newest message is a delete has no score. A customer with several
+    profile rows gets the highest of their scores.
+    """
+    ranked = F.struct("effective_at", "update_id", "score", "prediction", "scored_by")
+    newest = spark.read.parquet(join_path(out_dir, "scores")).groupBy("customerid").agg(F.max(ranked).alias("of"))
+    return newest.select("customerid", "of.*").where(F.col("scored_by") != DELETED).select(*OUTPUT_COLUMNS)
