@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -18,13 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from churnlens.llm.common import read_table
+from churnlens.llm.common import read_table, stored
+from churnlens.llm.shingles import portions
 
 LETTERS = re.compile(r"[^\W\d_]+")
 PARTS = (4, 3, 2, 1)
 UNKNOWN = "und"
 # Scores of words seen in a task are kept for reuse, up to this many words.
-TABLE_WORDS = 500_000
+TABLE_WORDS = 300_000
 _RESULT = StructType([StructField("lang", StringType()), StructField("score", DoubleType())])
 
 
@@ -35,18 +37,36 @@ class LanguageModel:
     languages: list[str]
     known: dict[int, dict[str, np.ndarray]]
 
-    def word(self, word: str) -> np.ndarray:
-        """What one word adds to each language."""
-        found = self.known[0].get(word)
-        if found is not None:
-            return found
-        marked = f"<{word}>"
+    def score(self, words: list[str]) -> np.ndarray:
+        """What each word adds to each language, one row per word.
+
+        Signs such as a raised 2 count as word characters but aren't letters;
+        words of such signs alone have no score.
+        """
+        found = np.zeros((len(words), len(self.languages)))
+        rest = []
+        for row, word in enumerate(words):
+            if not any(map(str.isalpha, word)):
+                found[row] = np.nan
+            elif (known := self.known[0].get(word)) is not None:
+                found[row] = known
+            else:
+                rest.append((row, f"<{word}>"))
         for n in PARTS:
-            table = self.known[n]
-            parts = [table[p] for i in range(len(marked) - n + 1) if (p := marked[i : i + n]) in table]
-            if parts:
-                return np.mean(parts, axis=0)
-        return np.zeros(len(self.languages))
+            table, owners, parts, missed = self.known[n], [], [], []
+            for row, marked in rest:
+                held = [p for i in range(len(marked) - n + 1) if (p := marked[i : i + n]) in table]
+                if held:
+                    owners.append((row, len(held)))
+                    parts.extend(held)
+                else:
+                    missed.append((row, marked))
+            if owners:
+                rows, sizes = np.array(owners).T
+                scores = np.array([table[p] for p in parts])
+                found[rows] = np.add.reduceat(scores, np.cumsum(sizes) - sizes) / sizes[:, None]
+            rest = missed
+        return found
 
 
 def fit(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, texts_per_language: int = 5_000, features: int = 30_000) -> LanguageModel:
@@ -63,10 +83,11 @@ def fit(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, texts_pe
         return LanguageModel([], {n: {} for n in (0, *PARTS)})
     share = F.create_map(*(F.lit(x) for lang, n in per_language.items() for x in (lang, min(1.0, texts_per_language / n))))
     drawn = rows.where(F.pmod("draw", F.lit(1_000_000)) < F.element_at(share, F.col("lang")) * 1_000_000)
-    words = (
+    words = stored(
         drawn.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("feature"))
         .groupBy("lang", "feature")
-        .count()
+        .count(),
+        "word-counts",
     )
     marked = F.concat(F.lit("<"), "feature", F.lit(">"))
     tables = {0: words}
@@ -97,26 +118,24 @@ def identify(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value
         rows: dict[str, int] = {}
-        scores: list[np.ndarray] = []
+        table = np.zeros((0, len(model.languages)))
         for batch in batches:
-            found = []
-            if len(rows) > TABLE_WORDS:
-                rows, scores = {}, []
-            words = [LETTERS.findall(text.lower()) if text else [] for text in batch]
-            for new in {word for text in words for word in text if word not in rows}:
-                rows[new] = len(scores)
-                # Signs such as a raised 2 count as word characters but aren't letters.
-                scores.append(model.word(new) if any(map(str.isalpha, new)) else np.full(len(model.languages), np.nan))
-            table = np.array(scores).reshape(len(scores), len(model.languages))
-            for text in words:
-                seen = table[[rows[word] for word in text]]
-                seen = seen[~np.isnan(seen).any(axis=1)]
-                if not len(seen) or not model.languages:
-                    found.append((UNKNOWN, 0.0))
-                    continue
-                total = seen.sum(axis=0)
-                best = int(total.argmax())
-                found.append((model.languages[best], float(1 / np.exp(total - total[best]).sum())))
+            found, texts = [], batch.tolist()
+            for part in portions(texts):
+                if len(rows) > TABLE_WORDS:
+                    rows, table = {}, table[:0]
+                words = [LETTERS.findall(text.lower()) if text else [] for text in texts[part]]
+                new = list(set(chain.from_iterable(words)) - rows.keys())
+                rows.update(zip(new, range(len(rows), len(rows) + len(new))))
+                table = np.concatenate([table, model.score(new)])
+                for text in words:
+                    seen = table[np.fromiter(map(rows.__getitem__, text), dtype=np.int64, count=len(text))]
+                    if not model.languages or not len(seen) or np.isnan(seen[:, 0]).all():
+                        found.append((UNKNOWN, 0.0))
+                        continue
+                    total = np.nansum(seen, axis=0)
+                    best = int(total.argmax())
+                    found.append((model.languages[best], float(1 / np.exp(total - total[best]).sum())))
             yield pd.DataFrame(found, columns=["lang", "score"])
 
     return F.pandas_udf(predict, _RESULT)(text)
