@@ -28,10 +28,7 @@ def components(edges: DataFrame) -> DataFrame:
     handled by sums per task, never gathered in one place.
     """
     now = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
-    state = None
-    while True:
-        seen = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003), F.sum(F.xxhash64("b", "a") % 1_000_033)).first()
-        if seen == state:
-            return now.select(F.col("a").alias("id"), F.col("b").alias("component")).union(now.select("b", "b").distinct())
-        state = seen
+    # Done once every edge leads to a node that has no smaller one itself.
+    while not now.select("a").join(now.select(F.col("b").alias("a")), "a", "left_semi").isEmpty() or not now.groupBy("a").count().where("count > 1").isEmpty():
         now = stored(_to_smallest(_to_smallest(now, True), False), "components")
+    return now.select(F.col("a").alias("id"), F.col("b").alias("component")).union(now.select("b", "b").distinct())

@@ -265,14 +265,16 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shards = max(64, -(-total * (100 - percent) // (100 * SHARD)))
     known = texts.where("id is not null")
     offered = _postings(known, _levels(counts), words, percent, shards)
-    postings = stored(offered.join(same.select(F.col("first").alias("id")), "id", "left_semi"), "postings")
+    postings = stored(offered.join(same.groupBy(F.col("first").alias("id")).agg(F.max("n").alias("n")), "id"), "postings")
 
     links = spark.createDataFrame([], "a long, b long")
-    rest = stored(_across(postings, None), "open-postings")
+    rest, before = stored(_across(postings, None), "open-postings"), float("inf")
     for turn in range(LEADER_ROUNDS):
-        pairs, rows = _pairs_to_come(rest)
-        if pairs <= 2 * rows:
+        to_come, rows = _pairs_to_come(rest)
+        # Few pairs are left, or the last leaders merged little: the join does the rest.
+        if to_come <= 2 * rows or to_come > before / 2:
             break
+        before = to_come
         leaders = rest.groupBy("shingle").agg(F.min_by(F.struct("id", "component"), F.xxhash64(F.lit(turn), "id")).alias("leader"))
         pairs = (
             rest.join(leaders, "shingle")
@@ -285,10 +287,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         links = links.union(_linked(pairs, known, words, percent))
         rest = stored(_across(rest.drop("component"), components(links)), "open-postings")
 
-    other = rest.select("shingle", F.col("id").alias("b"), F.col("need").alias("other_need"), F.col("component").alias("other"))
+    other = rest.select("shingle", F.col("id").alias("b"), F.col("n").alias("other_n"), F.col("need").alias("other_need"), F.col("component").alias("other"))
+    # Sets whose sizes differ more than the similarity allows can't be similar.
+    near_size = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent
     pairs = (
         rest.join(other, "shingle")
-        .where("component < other")
+        .where((F.col("component") < F.col("other")) & near_size)
         .groupBy(F.col("id").alias("a"), "b")
         .agg(F.count("*").alias("shared"), F.min(F.least("need", "other_need")).alias("least"))
         .where("shared >= least")
