@@ -18,6 +18,7 @@ import re
 from base64 import b64decode
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -33,11 +34,12 @@ from churnlens.llm.common import read_table, stored, tokenizer_file
 # How byte-level BPE splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-LONG_GAP = re.compile(r"\s{100000}")
+GAP = 100_000
 
 Layout = tuple[tuple[int, int], ...]  # (length, copies) of the pieces in one sequence
 
 
+@lru_cache(maxsize=2)
 def byte_bpe(ranks_file: str) -> tiktoken.Encoding:
     """The byte-level BPE encoding of a rank file; special strings are plain text."""
     with open(ranks_file, "rb") as lines:
@@ -52,13 +54,13 @@ def _encoder(ranks_file: str, vocabulary_file: str):
     end overflows its splitter, so such texts go through the other one.
     """
     fast = byte_bpe(ranks_file)
-    careful = Tokenizer.from_file(vocabulary_file)
-    careful.encode_special_tokens = True
 
-    def encode(text: str) -> list[int]:
-        if LONG_GAP.search(text):
-            return careful.encode(text, add_special_tokens=False).ids
-        return fast.encode_ordinary(text)
+    def encode(text: str) -> np.ndarray:
+        if len(text) >= GAP and re.search(r"\s{%d}" % GAP, text):
+            careful = Tokenizer.from_file(vocabulary_file)
+            careful.encode_special_tokens = True
+            return np.array(careful.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        return fast.encode_to_numpy(text, disallowed_special=())
 
     return encode
 
@@ -79,7 +81,7 @@ def token_pieces(
         for batch in batches:
             rows, number, starts, lengths, ids = [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
-                tokens = np.append(np.array(encode(text.as_py() or ""), dtype="<u4"), np.uint32(end_id))
+                tokens = np.append(encode(text.as_py() or ""), np.uint32(end_id)).astype("<u4")
                 first = (len(tokens) - 1) % capacity + 1
                 for piece, end in enumerate(range(first, len(tokens) + 1, capacity)):
                     start = max(end - capacity, 0) if piece else 0
@@ -87,7 +89,7 @@ def token_pieces(
                     number.append(piece)
                     starts.append(start)
                     lengths.append(end - start)
-                    ids.append(tokens[start:end].astype("<u4").tobytes())
+                    ids.append(tokens[start:end].tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(number, pa.int32()), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(ids, pa.binary())],
                 names=[id_col, "piece", "start", "length", "ids"],
@@ -181,8 +183,7 @@ def sequence_plan(histogram: dict[int, int], capacity: int) -> Counter[Layout]:
     """Layouts and how many sequences use each; together they hold exactly the histogram."""
     left = Counter(histogram)
     plan: Counter[Layout] = Counter()
-    rounded = True
-    while rounded:  # what rounding leaves is planned again while whole sequences come of it
+    for _ in range(3):  # what rounding leaves is planned again
         rounded = {layout: int(uses) for layout, uses in fractional_layouts(+left, capacity).items() if uses >= 1}
         for layout, uses in rounded.items():
             left.subtract({length: n * uses for length, n in layout})
