@@ -138,7 +138,8 @@ def identify(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
                     found.append((model.languages[best], float(1 / np.exp(total - total[best]).sum())))
             yield pd.DataFrame(found, columns=["lang", "score"])
 
-    return F.pandas_udf(predict, _RESULT)(text)
+    # Marked so that a filter on the result doesn't make Spark predict twice.
+    return F.pandas_udf(predict, _RESULT).asNondeterministic()(text)
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -23,7 +23,7 @@ _WORD = re.compile(r"\w+")
 
 def _units(min_words: int):
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (whole[i : i + 500] for whole in batches for i in range(0, len(whole), 500)):
             rows = []
             for key, version, text in zip(batch["id"], batch["version"], batch["text"]):
                 start = 0
