@@ -1,100 +1,71 @@
 """Removal of runs of lines that an earlier document already holds.
 
-Every line is hashed, and each group of ``gram`` consecutive lines gets a hash
-of its own. Winnowing keeps the smallest group hash of every ``window``
-neighbouring groups, so two copies of a run of ``gram + window - 1`` lines
-always keep the same group. Kept groups are joined with the earliest place
-that has the same hash, the match is extended line by line in both
-directions, and the later copy is deleted.
-
-The extension looks as far as the next kept group can be, ``window`` lines
-each way. Longer runs are covered piece by piece, so a match carries a few
-hashes and never a whole document.
+Every line is hashed. Each group of ``gram`` consecutive lines gets a
+fingerprint, and so does each long line alone. A fingerprint that an earlier
+place holds marks its lines as copies, and the later copies are deleted. A
+repeated run is covered by its groups, whichever place held each of them
+first, so no match needs to look at the lines around it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.common import equal_run, read_table, stored, without_lines
-
-
-def _winnowed(hashes: Column, gram: int, window: int) -> Column:
-    """Places (from 0) of the groups of lines that winnowing keeps."""
-    groups = F.size(hashes) - gram + 1
-    group_hash = lambda i: F.xxhash64(F.slice(hashes, i + 1, gram))
-    # The smallest hash wins, the rightmost of equals.
-    lowest = lambda i: F.array_min(
-        F.transform(F.sequence(i, F.least(i + window, groups) - 1), lambda j: F.struct(group_hash(j), -j))
-    )
-    kept = F.transform(F.sequence(F.lit(0), F.greatest(groups - window, F.lit(0))), lambda i: -lowest(i)["col2"])
-    return F.when(groups > 0, F.array_distinct(kept))
+from churnlens.llm.common import UNSPACED, read_table, stored, without_lines
 
 
-def _fingerprints(docs: DataFrame, gram: int, window: int) -> DataFrame:
-    """One row per kept group: its hash, its place, and the lines around it."""
+def _fingerprints(docs: DataFrame, gram: int, long_line: int) -> DataFrame:
+    """One row per group of lines and per long line: its hash and its line numbers."""
+    # Possessive, so that a word is never counted in parts.
+    is_long = r"^(?:\s*+(?:[%s]|[^\s%s]++)){%d}" % (UNSPACED, UNSPACED, long_line)
     lines = F.transform(
         F.split("text", "\n", -1),
-        lambda line, i: F.struct(i.alias("number"), F.xxhash64(line).alias("hash"), (F.trim(line) == "").alias("blank")),
-    )
-    hashed = docs.select(
-        "id", F.xxhash64("text").alias("version"), F.filter(lines, lambda line: ~line["blank"]).alias("lines")
-    ).select("id", "version", "lines.number", F.col("lines.hash").alias("hashes"))
-    kept = hashed.select("*", F.explode(_winnowed(F.col("hashes"), gram, window)).alias("place"))
-    place, hashes = F.col("place"), F.col("hashes")
-    first = F.greatest(place - window, F.lit(0))
-    return kept.select(
-        "id",
-        "version",
-        "place",
-        F.xxhash64(F.slice(hashes, place + 1, gram)).alias("fingerprint"),
-        F.reverse(F.slice(hashes, first + 1, place - first)).alias("before"),
-        F.slice(hashes, place + gram + 1, window).alias("after"),
-        F.slice("number", first + 1, place - first + gram + window).alias("numbers"),
-        (place - first).alias("lead"),
+        lambda line, i: F.struct(
+            i.alias("number"), F.xxhash64(line).alias("hash"), (F.trim(line) == "").alias("blank"), line.rlike(is_long).alias("long")
+        ),
     )
+    split = docs.select("id", F.xxhash64("text").alias("version"), F.filter(lines, lambda line: ~line["blank"]).alias("lines"))
+    parts = split.select("id", "version", "lines", F.col("lines.number").alias("numbers"), F.col("lines.hash").alias("hashes"))
+    mark = lambda numbers, hashes: F.struct(numbers.alias("lines"), F.xxhash64(hashes).alias("fingerprint"))
+    groups = F.transform("lines", lambda _, i: mark(F.slice("numbers", i + 1, gram), F.slice("hashes", i + 1, gram)))
+    alone = F.transform(F.filter("lines", lambda line: line["long"]), lambda line: mark(F.array(line["number"]), F.array(line["hash"])))
+    marks = F.concat(F.filter(groups, lambda group: F.size(group["lines"]) == gram), alone)
+    return parts.select("id", "version", F.explode(marks).alias("mark")).select("id", "version", "mark.lines", "mark.fingerprint")
 
 
-def repeated_lines(docs: DataFrame, id_col: str, text_col: str, gram: int = 2, window: int = 2) -> DataFrame:
+def repeated_lines(docs: DataFrame, id_col: str, text_col: str, gram: int = 2, long_line: int = 20) -> DataFrame:
     """Line numbers to delete, one row per document that has any.
 
     Columns: ``id``, ``version`` (hash of the text) and ``lines`` (sorted, from
     0). Documents rank by id; within one, lines rank by place. Every run of at
-    least ``gram + window - 1`` lines that an earlier place holds loses its
-    repeated groups. Blank lines are skipped when comparing and never deleted.
-    Null texts, and texts of fewer than ``gram`` lines, have no runs. Rows that
-    repeat one id and text count as one document.
+    least ``gram`` lines that an earlier place holds goes, and so does every
+    repeated line of at least ``long_line`` words. Blank lines are skipped when
+    comparing and never deleted. Null texts have no lines. Rows that repeat one
+    id and text count as one document.
     """
-    found = stored(_fingerprints(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), gram, window), "line-fingerprints")
-    at = F.struct("id", "version", "place")
-    earliest = (
-        found.groupBy("fingerprint")
-        .agg(F.min(F.struct("id", "version", "place", "before", "after")).alias("first"), F.max(at).alias("last"))
-        .where(F.struct("first.id", "first.version", "first.place") != F.col("last"))
-        .select("fingerprint", "first")
-    )
-    back = equal_run(F.col("before"), F.col("first.before"))
-    ahead = equal_run(F.col("after"), F.col("first.after"))
+    found = stored(_fingerprints(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), gram, long_line), "line-fingerprints")
+    place = F.struct("id", "version", "lines")
+    earliest = found.groupBy("fingerprint").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
     return (
-        found.join(earliest, "fingerprint")
-        .where(at != F.struct("first.id", "first.version", "first.place"))
-        .select("id", "version", F.explode(F.slice("numbers", F.col("lead") - back + 1, back + gram + ahead)).alias("line"))
+        found.join(earliest.select("fingerprint", "first"), "fingerprint")
+        .where(place != F.col("first"))
+        .select("id", "version", F.explode("lines").alias("line"))
         .groupBy("id", "version")
         .agg(F.sort_array(F.collect_set("line")).alias("lines"))
     )
 
 
 def drop_repeated_runs(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", gram: int = 2, window: int = 2, removed: str | None = None
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", gram: int = 2, long_line: int = 20, removed: str | None = None
 ) -> DataFrame:
-    """``docs`` with later copies of repeated line runs deleted from the text.
+    """``docs`` with later copies of repeated line runs and long lines deleted from the text.
 
     All rows and columns stay; a text that is one whole copy becomes empty, a
     null text stays null. ``removed`` names an extra column with the numbers
     of the deleted lines.
     """
-    gone = repeated_lines(docs, id_col, text_col, gram, window).select(
+    gone = repeated_lines(docs, id_col, text_col, gram, long_line).select(
         F.col("id").alias("__id"), F.col("version").alias("__version"), F.col("lines").alias("__lines")
     )
     same = F.col("__id").eqNullSafe(docs[id_col]) & (F.col("__version") == F.xxhash64(docs[text_col]))

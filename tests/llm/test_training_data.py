@@ -111,6 +111,16 @@ def test_later_line_runs_go_and_first_ones_stay(spark):
     assert got[2]["lines"] == [1, 2, 3, 4]
 
 
+def test_repeated_long_lines_and_pairs_go(spark):
+    passage, unspaced = text_of(10, 55, 55), "".join(chr(0x4E00 + 37 * i) for i in range(25))
+    rows = [(1, passage), (2, f"own a\n{passage}\nown b"), (3, passage), (4, f"own c\n{unspaced}"), (5, f"{unspaced}\nown d"), (6, "averyveryverylongword"), (7, "averyveryverylongword")]
+    pairs = [(10 + i, f"own {i}\nleft {i}\nright {i}\nown too {i}") for i in range(20)]
+    later = [(40 + i, f"new {i}\nleft {i}\nright {i}\nnew too {i}") for i in range(20)]
+    got = by_id(line_runs.drop_repeated_runs(spark.createDataFrame(rows + pairs + later, "doc_id long, text string")))
+    left = {2: "own a\nown b", 3: "", 5: "own d"} | {40 + i: f"new {i}\nnew too {i}" for i in range(20)}
+    assert {i: r["text"] for i, r in got.items()} == dict(rows + pairs) | left
+
+
 def test_later_passages_go_with_their_places_kept(spark):
     passage, other = text_of(8, 60, 60), text_of(9, 30, 30)
     rows = [(1, f"start\n{passage}"), (2, f"ab\n{passage.upper()}!\n{other}"), (2, f"ab\n{passage.upper()}!\n{other}"), (3, None), (4, ""), (None, passage)]
