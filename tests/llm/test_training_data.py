@@ -121,6 +121,14 @@ def test_repeated_long_lines_and_pairs_go(spark):
     assert {i: r["text"] for i, r in got.items()} == dict(rows + pairs) | left
 
 
+def test_runs_go_whole_when_their_start_was_seen_earlier(spark):
+    starts = [(i, f"one {i}\ntwo {i}\nown {i}") for i in range(20)]
+    longer = [(100 + i, f"one {i}\ntwo {i}\nthree {i}") for i in range(20)]
+    again = [(200 + i, f"new {i}\none {i}\ntwo {i}\nthree {i}\nnewer {i}") for i in range(20)]
+    got = by_id(line_runs.drop_repeated_runs(spark.createDataFrame(starts + longer + again, "doc_id long, text string")))
+    assert [got[200 + i]["text"] for i in range(20)] == [f"new {i}\nnewer {i}" for i in range(20)]
+
+
 def test_later_passages_go_with_their_places_kept(spark):
     passage, other = text_of(8, 60, 60), text_of(9, 30, 30)
     rows = [(1, f"start\n{passage}"), (2, f"ab\n{passage.upper()}!\n{other}"), (2, f"ab\n{passage.upper()}!\n{other}"), (3, None), (4, ""), (None, passage)]
