@@ -1,9 +1,12 @@
-"""Removal of passages (lines or paragraphs) that an earlier document holds.
-
-Texts are split into units, each unit is normalised (case, white space and
-punctuation at its ends do not count) and reduced to a 128-bit digest. The
-earliest document that holds a digest keeps its unit; every later one loses
-it. The places of removed units in the original text are kept.
+"""Removal of passages that an earlier document holds.
+
+A passage is a run of lines, or a paragraph, of at least ``min_words`` words.
+Lines are normalised (case, white space and punctuation do not count). From
+every line and up to every line, the shortest run with enough words is reduced
+to a 128-bit digest, so together these runs cover any longer passage. Whole
+paragraphs get a digest too, which finds copies with other line breaks. The
+earliest place that holds a digest keeps its lines; every later one loses
+them. The places of removed lines in the original text are kept.
 """
 
 from __future__ import annotations
@@ -11,56 +14,97 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from churnlens.llm.common import read_table, stored, without_lines
+from churnlens.llm.common import UNSPACED, read_table, stored, without_lines
 
 _WORD = re.compile(r"\w+")
-
-
-def _units(min_words: int):
+_UNSPACED = re.compile(f"[{UNSPACED}]")
+_WORD_OR_SIGN = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
+
+
+def _runs(lines: list[str], min_words: int) -> Iterator[tuple[int, int, bytes]]:
+    """First line, last line and digest of every run of lines to compare."""
+    held, words, paragraphs, open_paragraph = [], [], [], False
+    for number, line in enumerate(lines):
+        found = (_WORD_OR_SIGN if _UNSPACED.search(line) else _WORD).findall(line.lower())
+        if found:
+            if not open_paragraph:
+                paragraphs.append(len(held))
+            held.append(number)
+            words.append(found)
+        open_paragraph = bool(found) or (open_paragraph and bool(line.strip()))
+    before = list(accumulate(map(len, words), initial=0))
+    runs = {(a, b - 1) for a, b in zip(paragraphs, [*paragraphs[1:], len(held)]) if before[b] - before[a] >= min_words}
+    start = 0  # the first line from which no run has ended yet
+    for end in range(len(held)):
+        while start <= end and before[end + 1] - before[start] >= min_words:
+            runs.add((start, end))
+            start += 1
+        if start:
+            runs.add((start - 1, end))
+    joined = [" ".join(found) for found in words]
+    for a, b in runs:
+        yield held[a], held[b], hashlib.blake2b(" ".join(joined[a : b + 1]).encode(), digest_size=16).digest()
+
+
+def _passages(min_words: int):
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in (whole[i : i + 500] for whole in batches for i in range(0, len(whole), 500)):
-            rows = []
-            for key, version, text in zip(batch["id"], batch["version"], batch["text"]):
-                start = 0
-                for number, unit in enumerate(text.split("\n")):
-                    words = _WORD.findall(unit.lower())
-                    if len(words) >= min_words:
-                        digest = hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()
-                        rows.append((key, version, number, start, start + len(unit), digest))
-                    start += len(unit) + 1
-            yield pd.DataFrame(rows, columns=["id", "version", "unit", "start", "end", "digest"]).astype({"id": batch["id"].dtype})
+            rows = [
+                (key, version, *run)
+                for key, version, text in zip(batch["id"], batch["version"], batch["text"])
+                for run in _runs(text.split("\n"), min_words)
+            ]
+            yield pd.DataFrame(rows, columns=["id", "version", "start", "end", "digest"]).astype({"id": batch["id"].dtype})
 
     return split
 
 
+@F.pandas_udf(ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())])))
+def _spans(text: pd.Series, lines: pd.Series) -> pd.Series:
+    """Where the listed lines stand in each text, in characters."""
+
+    def find(value: str | None, numbers) -> list[dict[str, int]]:
+        if value is None or numbers is None or len(numbers) == 0:
+            return []
+        parts = value.split("\n")
+        starts = list(accumulate((len(part) + 1 for part in parts), initial=0))
+        return [{"start": starts[n], "end": starts[n] + len(parts[n])} for n in numbers]
+
+    return pd.Series([find(t, n) for t, n in zip(text, lines)], dtype=object)
+
+
 def repeated_passages(docs: DataFrame, id_col: str, text_col: str, min_words: int = 20) -> DataFrame:
-    """Units to remove, one row per document that has any.
+    """Lines to remove, one row per document that has any.
 
-    Columns: ``id``, ``version`` (hash of the text), ``units`` (line numbers)
-    and ``spans`` (``start`` and ``end`` in characters of the original text,
-    ``end`` exclusive). Units of fewer than ``min_words`` words never count.
-    Documents rank by id, units by place, so a passage repeated within one
+    Columns: ``id``, ``version`` (hash of the text) and ``lines`` (sorted, from
+    0). Every line goes that lies in a run of lines which an earlier place
+    holds too, if the run has ``min_words`` words; in scripts without spaces
+    each character counts as a word. Blank lines inside a run go with it.
+    Documents rank by id, runs by place, so a passage repeated within one
     document also keeps its first place only. Rows that repeat one id and text
-    count as one document. Null texts and null ids have no units.
+    count as one document. Null texts and null ids have no passages.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text")).dropna()
     kind = texts.schema["id"].dataType.simpleString()
-    units = stored(
-        texts.mapInPandas(_units(min_words), f"id {kind}, version long, unit int, start long, end long, digest binary"), "passages"
-    )
-    place = F.struct("id", "version", "unit")
-    first = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    runs = stored(texts.mapInPandas(_passages(min_words), f"id {kind}, version long, start int, end int, digest binary"), "passages")
+    place = F.struct("id", "version", "start", "end")
+    first = runs.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    # A run that overlaps its own first place loses only what lies behind that.
+    overlaps = (F.col("id") == F.col("first.id")) & (F.col("version") == F.col("first.version"))
+    start = F.when(overlaps, F.greatest("start", F.col("first.end") + 1)).otherwise(F.col("start"))
     return (
-        units.join(first.select("digest", "first"), "digest")
+        runs.join(first.select("digest", "first"), "digest")
         .where(place != F.col("first"))
+        .select("id", "version", F.explode(F.sequence(start, F.col("end"))).alias("line"))
         .groupBy("id", "version")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "unit"))).alias("found"))
-        .select("id", "version", F.col("found.unit").alias("units"), F.transform("found", lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"))).alias("spans"))
+        .agg(F.sort_array(F.collect_set("line")).alias("lines"))
     )
 
 
@@ -73,12 +117,12 @@ def drop_repeated_passages(
     spans taken out, in characters of the original text.
     """
     gone = repeated_passages(docs, id_col, text_col, min_words).select(
-        F.col("id").alias("__id"), F.col("version").alias("__version"), F.col("units").alias("__units"), F.col("spans").alias("__spans")
+        F.col("id").alias("__id"), F.col("version").alias("__version"), F.col("lines").alias("__lines")
     )
     same = (F.col("__id") == docs[id_col]) & (F.col("__version") == F.xxhash64(docs[text_col]))
-    out = docs.join(gone, same, "left").withColumn(text_col, without_lines(F.col(text_col), F.col("__units")))
-    listed = [F.coalesce("__spans", F.array().cast("array<struct<start:bigint,end:bigint>>")).alias(removed)] if removed else []
-    return out.select(*(F.col(f"`{c}`") for c in docs.columns), *listed)
+    text, lines = docs[text_col], F.col("__lines")
+    left = [without_lines(text, lines).alias(c) if c == text_col else docs[f"`{c}`"] for c in docs.columns]
+    return docs.join(gone, same, "left").select(*left, *([_spans(text, lines).alias(removed)] if removed else []))
 
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,6 +139,22 @@ def test_later_passages_go_with_their_places_kept(spark):
     assert [tuple(s) for s in got[2]["spans"]] == [(3, 3 + len(passage) + 1)]
 
 
+def test_passages_of_short_lines_go_whole(spark):
+    passage, short = text_of(11, 63), text_of(12, 60, 6).split("\n")
+    signs = "\n".join("".join(chr(0x4E00 + 37 * i + j) for i in range(8)) for j in range(3))
+    rows = {
+        1: f"own a\n\n{passage}\n\nown b", 2: f"own c\n{passage}\nown d", 3: f"own e\n\n{' '.join(passage.split())}\n\nown f",
+        4: signs, 5: f"own g\n{signs}",
+        6: "\n".join(short), 7: "\n".join(short[::-1]), 8: "\n".join(short[2:5]),
+        9: "\n".join(["la la la"] * 9),
+    }
+    got = by_id(passages.drop_repeated_passages(spark.createDataFrame(list(rows.items()), "doc_id long, text string"), removed="spans"))
+    left = {2: "own c\nown d", 3: "own e\n\n\nown f", 5: "own g", 9: "\n".join(["la la la"] * 7)}
+    assert {i: r["text"] for i, r in got.items()} == rows | left
+    start = len("own c\n")
+    assert "\n".join(rows[2][s["start"] : s["end"]] for s in got[2]["spans"]) == passage and got[2]["spans"][0]["start"] == start
+
+
 def test_fingerprints_tell_equality_and_edits(spark, docs, odd_texts):
     rows = by_id(fingerprints.with_next(docs).select("*", fingerprints.root(fingerprints.merkle_tree(F.col("text"))).alias("root")))
     texts = [t or "" for t in odd_texts]
