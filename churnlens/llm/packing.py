@@ -14,6 +14,7 @@ the pieces of that length, so documents never meet in one task.
 
 from __future__ import annotations
 
+import json
 import re
 from base64 import b64decode
 from collections import Counter, defaultdict
@@ -40,27 +41,29 @@ Layout = tuple[tuple[int, int], ...]  # (length, copies) of the pieces in one se
 
 
 @lru_cache(maxsize=2)
-def byte_bpe(ranks_file: str) -> tiktoken.Encoding:
-    """The byte-level BPE encoding of a rank file; special strings are plain text."""
+def byte_bpe(ranks_file: str, vocabulary_file: str) -> tiktoken.Encoding:
+    """The byte-level BPE encoding of a rank file, with the added tokens of the vocabulary file."""
     with open(ranks_file, "rb") as lines:
         ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    with open(vocabulary_file, encoding="utf-8") as vocabulary:
+        added = {token["content"]: token["id"] for token in json.load(vocabulary)["added_tokens"]}
+    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def _encoder(ranks_file: str, vocabulary_file: str):
     """Token ids of a text; both files hold the same vocabulary.
 
+    An added token such as an end-of-text mark is one id wherever a text holds it.
     The rank file's encoder is several times faster, but white space without
     end overflows its splitter, so such texts go through the other one.
     """
-    fast = byte_bpe(ranks_file)
+    fast = byte_bpe(ranks_file, vocabulary_file)
 
     def encode(text: str) -> np.ndarray:
         if len(text) >= GAP and re.search(r"\s{%d}" % GAP, text):
             careful = Tokenizer.from_file(vocabulary_file)
-            careful.encode_special_tokens = True
             return np.array(careful.encode(text, add_special_tokens=False).ids, dtype="<u4")
-        return fast.encode_to_numpy(text, disallowed_special=())
+        return fast.encode_to_numpy(text, allowed_special="all")
 
     return encode
 

@@ -74,6 +74,19 @@ def test_packed_pieces_hold_every_token_once(docs, odd_texts):
         assert end <= 64
 
 
+def test_added_tokens_in_a_text_are_single_ids(spark):
+    ranks, vocabulary = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.tiktoken", "byte_bpe_50k.json"))
+    # Made up for the test: texts that hold the end-of-text mark.
+    texts = ["one <|endoftext|> two<|endoftext|>", "<|endoftext|>" + " " * packing.GAP + "three", "<|endoftext"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(packing.token_pieces(docs, "doc_id", "text", ranks, vocabulary, capacity=200_000))
+    tokenizer = Tokenizer.from_file(vocabulary)
+    for i, text in enumerate(texts):
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(got[i]["ids"], "<u4").tolist() == [*ids, 0]
+        assert ids.count(50256) == text.count("<|endoftext|>")
+
+
 def test_plan_is_close_to_the_least_possible():
     draw = random.Random(4)
     histogram = {n: draw.randint(1, 40) for n in draw.sample(range(1, 700), 300)}
