@@ -16,6 +16,8 @@ import numpy as np
 PORTION, TEXTS = 1_000_000, 60_000
 HASH = np.uint64(2**48 - 1)
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+# Bytes that part words when only ASCII letters and digits, and all signs beyond ASCII, belong to them.
+PUNCTUATION = np.array([value < 128 and not chr(value).isalnum() for value in range(256)])
 _BYTES = np.random.default_rng(20).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE, _ODD = 0x9E3779B97F4A7C17, np.uint64(0xD6E8FEB86659FD93)
 
@@ -36,21 +38,34 @@ def _powers(base: int, n: int) -> np.ndarray:
     return _powers_to(base, max(n.bit_length(), 16))[:n]
 
 
-def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word starts, and a hash of its bytes."""
-    inside = np.concatenate([[False], ~_SPACE[data], [False]])
+def _word_hashes(data: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word starts and ends, and a hash of its bytes; ``between`` tells the bytes outside words."""
+    inside = np.concatenate([[False], ~between[data], [False]])
     change = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = change[::2], change[1::2]
     sums = np.append(np.uint64(0), np.cumsum(_BYTES[data] * _powers(_BASE, len(data)), dtype=np.uint64))
     # A word's sum is brought back to position 0, so that place doesn't matter.
     back = _powers(pow(_BASE, -1, 2**64), len(data))[starts]
-    return starts, mixed((sums[ends] - sums[starts]) * back)
+    return starts, ends, mixed((sums[ends] - sums[starts]) * back)
+
+
+def word_spans(raw: list[bytes], between: np.ndarray = _SPACE) -> tuple[np.ndarray, ...]:
+    """All texts end to end, start, end and hash of their words, and how many words each text has."""
+    data = np.frombuffer(b"\n".join(raw) + b"\n", dtype=np.uint8)
+    starts, ends, hashes = _word_hashes(data, between)
+    text_ends = np.cumsum([len(r) + 1 for r in raw], dtype=np.int64)
+    return data, starts, ends, hashes, np.diff(np.searchsorted(starts, text_ends), prepend=0)
+
+
+def word_hashes(raw: list[bytes], between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all texts' words, end to end, and how many words each text has."""
+    return word_spans(raw, between)[3:]
 
 
 def shingle_sets(texts: list[str | None], words: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """All texts' distinct shingles, sorted, end to end, and how many each text has."""
     raw = [(text or "").encode().lower() for text in texts]
-    starts, hashes = _word_hashes(np.frombuffer(b"\n".join(raw) + b"\n", dtype=np.uint8))
+    starts, _, hashes = _word_hashes(np.frombuffer(b"\n".join(raw) + b"\n", dtype=np.uint8))
     text_ends = np.cumsum([len(r) + 1 for r in raw])
     owner = np.searchsorted(text_ends, starts, side="right")
     count = np.bincount(owner, minlength=len(texts))
