@@ -238,7 +238,7 @@ def train(texts: list[str], labels: np.ndarray, rounds: int = 8, vocabulary_size
     return network
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = 3_000, longest: int = 20_000) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = 2_000, longest: int = 20_000) -> DataFrame:
     """``text`` and ``label`` of a bounded number of texts to fit the network on.
 
     At most ``per_label`` texts of each label, chosen by a hash of their id, and
