@@ -11,9 +11,12 @@ the driver.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from pyspark import keyword_only
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, MultilayerPerceptronClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param.shared import HasLabelCol, HasPredictionCol, HasProbabilityCol, Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,6 +97,48 @@ def majority_scores(rows: DataFrame, majority: int, target: str = "target") -> D
     )
 
 
+class _ConstantParams(HasPredictionCol, HasProbabilityCol):
+    """Columns that a constant classifier adds: ``prediction`` and ``probability``."""
+
+
+class ConstantClassifierModel(Model, _ConstantParams, DefaultParamsReadable, DefaultParamsWritable):
+    """Gives every row the same class, 0 or 1, with full probability.
+
+    A pipeline stage like any fitted classifier: it saves and loads within a
+    ``PipelineModel`` and needs no input columns.
+    """
+
+    constantClass = Param(Params._dummy(), "constantClass", "class given to every row", TypeConverters.toInt)
+
+    @keyword_only
+    def __init__(self, *, constantClass: int = 0):
+        super().__init__()
+        self._setDefault(predictionCol="prediction", probabilityCol="probability", constantClass=0)
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        value = float(self.getOrDefault(self.constantClass))
+        return dataset.withColumns(
+            {
+                self.getProbabilityCol(): array_to_vector(F.array(F.lit(1.0 - value), F.lit(value))),
+                self.getPredictionCol(): F.lit(value),
+            }
+        )
+
+
+class MajorityClassifier(Estimator, HasLabelCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Fits a constant classifier to the most frequent training class (ties: 0)."""
+
+    @keyword_only
+    def __init__(self, *, labelCol: str = "target"):
+        super().__init__()
+        self._setDefault(labelCol="target")
+        self._set(**self._input_kwargs)
+
+    def _fit(self, dataset: DataFrame) -> ConstantClassifierModel:
+        return ConstantClassifierModel(constantClass=majority_class(dataset, self.getLabelCol()))
+
+
 # --- rule used when the model cannot score -----------------------------------
 
 # Base churn risk per contract type; a contract not listed (or missing) takes

@@ -247,6 +247,22 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path + "/model")
 
 
+def write_run_artifacts(
+    spark: SparkSession,
+    data_dir: str,
+    fitted: FittedFeatures,
+    scores: DataFrame,
+    out_dir: str,
+    spec: DatasetSpec = DEFAULT_SPEC,
+) -> None:
+    """Write what explains a run beside its result: the dataset manifest, the
+    ordered feature names and the test confusion matrix."""
+    files.write_manifest(files.manifest(spark, data_dir, spec), out_dir + "/manifest")
+    catalog_frame(spark, fitted).coalesce(1).write.mode("overwrite").json(out_dir + "/feature_names")
+    matrix = store(evaluation.confusion_matrix(scores), out_dir + "/confusion_matrix_table")
+    matrix.coalesce(1).write.mode("overwrite").json(out_dir + "/confusion_matrix")
+
+
 def runs_table(spark: SparkSession) -> str:
     """Where every training run appends its result row.
 
@@ -311,12 +327,8 @@ def baseline_training_run(spark: SparkSession, data_dir: str, out_dir: str | Non
     train = _train(table)
     fitted, model = train_logistic(table, spec)
 
-    manifest = files.manifest(spark, data_dir, spec)
-    files.write_manifest(manifest, out_dir + "/manifest")
-    catalog_frame(spark, fitted).coalesce(1).write.mode("overwrite").json(out_dir + "/feature_names")
     scores = store(_scored(model, _test(table), spec), out_dir + "/test_scores")
-    matrix = store(evaluation.confusion_matrix(scores), out_dir + "/confusion_matrix_table")
-    matrix.coalesce(1).write.mode("overwrite").json(out_dir + "/confusion_matrix")
+    write_run_artifacts(spark, data_dir, fitted, scores, out_dir, spec)
     save_model(model, train, out_dir, spec)
 
     return record_run(spark, data_dir, "logistic_regression", scores, table, out_dir, spec=spec)
