@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from churnlens.session import run_folder
 from churnlens.sources import files
+from churnlens.spec import DEFAULT_SPEC, DatasetSpec
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +37,13 @@ def dataset_version_manifest(spark: SparkSession, data_dir: str, out_path: str |
         "created_at_utc",
         F.col("files"),
     )
+
+
+def source_manifest(spark: SparkSession, data_dir: str, out_path: str | None = None, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
+    """Digest, size and number of data files of each source, with the version they make together.
+
+    Sources are named after their tables and may be files or folders of part
+    files. The manifest written lists every data file.
+    """
+    sources = {table: f"{data_dir.rstrip('/')}/{spec.source_file(table)}" for table in spec.sources}
+    return files.write_source_manifest(spark, sources, out_path or run_folder(spark, "source_manifest"))

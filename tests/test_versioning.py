@@ -96,3 +96,47 @@ def test_manifest_written_with_sorted_keys(spark, folder):
     doc = json.loads(text)
     assert list(doc) == sorted(doc)
     assert all(list(f) == sorted(f) for f in doc["files"])
+
+
+def _folder_digest(files):
+    text = "".join(path + hashlib.sha256(data).hexdigest() for path, data in sorted(files.items()))
+    return hashlib.sha256(text.encode("utf-8")).hexdigest()
+
+
+def test_folder_sources_fold_their_part_files(spark, folder):
+    parts = {"a.parquet": b"one", "b/part 2.parquet": b"two", "b/k=1/c": b"", "ä.parquet": b"three", "Z": b"\0" * 99}
+    hidden = {"_SUCCESS": b"", ".crc": b"x", "_tmp/part": b"y", "b/.part": b"z"}
+
+    def build(parts):
+        root = os.path.join(tempfile.mkdtemp(prefix="churnlens-files-"), "parts")
+        shutil.copytree(folder, root)
+        os.remove(os.path.join(root, "services.parquet"))
+        for name, data in (parts | hidden).items():
+            path = os.path.join(root, "services.parquet", name)
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            with open(path, "wb") as fh:
+                fh.write(data)
+        return root
+
+    root = build(parts)
+    out = os.path.join(tempfile.mkdtemp(prefix="churnlens-manifest-"), "manifest")
+    got = {r.name: r for r in versioning.source_manifest(spark, root, out).collect()}
+    services = got["services"]
+    assert (services.n_files, services.size_bytes, services.sha256) == (5, 110, _folder_digest(parts))
+    single = {name.removesuffix(".parquet"): digest for name, digest in _expected(folder).items()}
+    want = single | {"services": services.sha256}
+    assert {name: r.sha256 for name, r in got.items()} == want
+    assert {r.dataset_version for r in got.values()} == {_version(want)}
+    listed = spark.read.json(out).where("name = 'services'").collect()
+    assert {r.relative_path: r.size_bytes for r in listed} == {name: len(data) for name, data in parts.items()}
+
+    # The same rule holds for the single-file reports.
+    assert {r.name: r.sha256 for r in versioning.file_checksums(spark, root).collect()}["services.parquet"] == services.sha256
+    assert {r.name: r.size_bytes for r in versioning.file_inventory(spark, root).collect()}["services.parquet"] == 110
+
+    version = lambda parts: versioning.source_manifest(spark, build(parts)).first().dataset_version
+    base = services.dataset_version
+    assert version(parts) == base
+    renamed = {("z" if name == "Z" else name): data for name, data in parts.items()}
+    for changed in (parts | {"Z": b"\1" * 99}, parts | {"new": b""}, dict(list(parts.items())[1:]), renamed):
+        assert version(changed) != base
