@@ -89,9 +89,9 @@ def service_columns(spec: DatasetSpec = DEFAULT_SPEC) -> list[str]:
     return [clean for _, clean in spec.feed_columns]
 
 
-def after_image(messages: DataFrame, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
-    """customerid, op, effective_at, update_id and the eight service columns
-    under their cleaned names; NaN becomes NULL."""
+def after_image(messages: DataFrame, spec: DatasetSpec = DEFAULT_SPEC, *more: str) -> DataFrame:
+    """customerid, op, effective_at, update_id, ``more`` columns and the eight
+    service columns under their cleaned names; NaN becomes NULL."""
     types = dict((f.name, f.dataType.simpleString()) for f in messages.schema.fields)
     values = []
     for raw, clean in spec.feed_columns:
@@ -100,7 +100,7 @@ def after_image(messages: DataFrame, spec: DatasetSpec = DEFAULT_SPEC) -> DataFr
             c = F.when(~F.isnan(c), c)
         values.append(c.alias(clean))
     return messages.select(
-        F.col("customer_id").alias(spec.key), "op", "effective_at", "update_id", *values
+        F.col("customer_id").alias(spec.key), "op", "effective_at", "update_id", *more, *values
     )
 
 

@@ -132,6 +132,39 @@ def pr_auc(scored: DataFrame) -> DataFrame:
     return spark.createDataFrame([(n_pos, n_pos + n_neg, area)], "n_pos bigint, n bigint, pr_auc double")
 
 
+def grouped_performance(scored: DataFrame, group: str) -> DataFrame:
+    """Per group: n, n_pos, pr_auc, recall and fpr, all groups in one pass.
+
+    Average precision is that of :func:`pr_auc`, NULL without positives. The
+    running counts go through all groups in one order, so a group may hold any
+    share of the rows; what earlier groups added is taken off again.
+    """
+    lab, pred = F.col("label"), F.col("prediction")
+    hist = scored.groupBy(group, "score").agg(
+        F.count_if(lab == 1).alias("pos"),
+        F.count_if(lab != 1).alias("neg"),
+        F.count_if((lab == 1) & (pred == 1)).alias("hits"),
+        F.count_if((lab != 1) & (pred == 1)).alias("alarms"),
+    )
+    points = running_totals(hist, [F.col(group), F.col("score").desc()], {"tp": F.col("pos"), "fp": F.col("neg")})
+    totals = points.groupBy(group).agg(
+        *(F.sum(c).alias(f"all_{c}") for c in ("pos", "neg", "hits", "alarms")),
+        F.min(F.col("tp") - F.col("pos")).alias("tp_before"),
+        F.min(F.col("fp") - F.col("neg")).alias("fp_before"),
+    )
+    own = points.where("pos > 0").join(totals, group)
+    tp, fp = F.col("tp") - F.col("tp_before"), F.col("fp") - F.col("fp_before")
+    areas = own.groupBy(group).agg(F.sum(F.col("pos") / F.col("all_pos") * (tp / (tp + fp))).alias("pr_auc"))
+    return totals.join(areas, group, "left").select(
+        group,
+        (F.col("all_pos") + F.col("all_neg")).alias("n"),
+        F.col("all_pos").alias("n_pos"),
+        "pr_auc",
+        ratio_or_zero(F.col("all_hits"), F.col("all_pos")).alias("recall"),
+        ratio_or_zero(F.col("all_alarms"), F.col("all_neg")).alias("fpr"),
+    )
+
+
 def classification_metrics(scored: DataFrame) -> DataFrame:
     """One row: n, accuracy, precision, recall, f1 and roc_auc."""
     lab, pred = F.col("label"), F.col("prediction")

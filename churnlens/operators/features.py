@@ -12,8 +12,9 @@ rows: the medians from running counts over the distinct values of each
 column (no column is gathered into one task), the moments in one pass, the
 category counts in one grouped pass whose partial aggregation collapses
 repeated values inside each task. The fitted state is small per numeric
-column; the category vocabulary becomes a Spark ML ``StringIndexerModel``,
-which ships it to every executor like a broadcast table.
+column. The category vocabulary takes one of two forms: models hold it in a
+Spark ML ``StringIndexerModel``, which ships to every executor, and the
+feature table reads it from a dictionary table by joins, whatever its size.
 """
 
 from __future__ import annotations
@@ -23,11 +24,11 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.functions.columns import as_double, quote
+from churnlens.functions.columns import as_double, col, quote
+from churnlens.operators.ordered import row_numbers
 from churnlens.operators.quantiles import exact_quantiles
 from churnlens.operators.profile import feature_columns, mode_of_counts, value_counts
 from churnlens.spec import DEFAULT_SPEC, DatasetSpec
@@ -95,15 +96,18 @@ class FittedFeatures:
         return json.dumps({"numeric": self.numeric, "categorical": self.categorical}, sort_keys=True)
 
 
-def fit_features(train: DataFrame, spec: DatasetSpec = DEFAULT_SPEC) -> FittedFeatures:
-    numeric, categorical = feature_columns(train, spec)
+def fit_numeric(train: DataFrame, spec: DatasetSpec = DEFAULT_SPEC) -> list[tuple[str, float, float, float, float]]:
+    """(column, median, mean, std_pop, scale) of each numeric feature with a training value."""
+    numeric, _ = feature_columns(train, spec)
     medians = exact_medians(train, numeric)
     kept = [c for c in numeric if c in medians]
     moments = moments_after_fill(train, {c: medians[c] for c in kept}) if kept else {}
-    fitted = FittedFeatures()
-    for c in kept:
-        mean, std = moments[c]
-        fitted.numeric.append((c, medians[c], mean, std, std if std != 0 else 1.0))
+    return [(c, medians[c], *moments[c], moments[c][1] or 1.0) for c in kept]
+
+
+def fit_features(train: DataFrame, spec: DatasetSpec = DEFAULT_SPEC) -> FittedFeatures:
+    _, categorical = feature_columns(train, spec)
+    fitted = FittedFeatures(numeric=fit_numeric(train, spec))
     counts = category_counts(train, categorical)
     for c in categorical:
         pairs = counts.get(c)
@@ -172,12 +176,53 @@ def preprocessing_stages(df: DataFrame, fitted: FittedFeatures, out_col: str = "
     return stages
 
 
-def encode(df: DataFrame, fitted: FittedFeatures, out_col: str = "features_vec") -> DataFrame:
-    """``df`` with the encoded feature vector (the stages' helper columns are
-    not selected, so Spark never computes them beyond the vector)."""
-    out = PipelineModel(stages=preprocessing_stages(df, fitted, out_col)).transform(df)
-    return out.select(*(F.col(quote(c)) for c in df.columns), out_col)
+# --- encoding with a dictionary table, for vocabularies of any size -------------
+
+# A value held by this share of the training rows or more is looked up in each
+# task. There are at most 1 / HOT_SHARE such values per column, so their table
+# has a fixed bound; all others are joined by value, and none of them is hot.
+HOT_SHARE = 0.001
+
 
+def category_dictionary(train: DataFrame, columns: list[str]) -> DataFrame:
+    """column_name, value, n and position of every category in the training rows.
 
-def features_array(vec_col: str = "features_vec") -> F.Column:
-    return vector_to_array(F.col(vec_col), "float64")
+    Positions count from 1 over the columns in the given order and, within
+    one, over the values in code point order. They come from parallel running
+    totals, so neither the driver nor any one task holds a column's values.
+    """
+    place = F.create_map(*(F.lit(x) for i, c in enumerate(columns) for x in (c, i)))
+    counts = value_counts(train, columns).where(F.col("value").isNotNull())
+    placed = counts.withColumn("__place", F.element_at(place, F.col("column_name")))
+    return row_numbers(placed, [F.col("__place"), F.col("value")], "position").drop("__place")
+
+
+def category_positions(rows: DataFrame, row_id: str, dictionary: DataFrame, modes: dict[str, str], n_train: int) -> DataFrame:
+    """``row_id`` and ``positions``: where the row's categories stand in the dictionary.
+
+    Gaps count as the column's mode; values that the dictionary lacks have no
+    position, and rows without any position are absent.
+    """
+    cells = F.array(*(F.struct(F.lit(c).alias("column_name"), F.coalesce(col(c), F.lit(mode)).alias("value")) for c, mode in modes.items()))
+    long = rows.select(row_id, F.inline(cells))
+    keys = ["column_name", "value"]
+    is_hot = F.col("n") >= HOT_SHARE * n_train
+    hot = F.broadcast(dictionary.where(is_hot).select(*keys, "position"))
+    rare = dictionary.where(~is_hot).select(*keys, "position")
+    found = long.join(hot, keys).union(long.join(hot.drop("position"), keys, "left_anti").join(rare, keys))
+    return found.groupBy(row_id).agg(F.array_sort(F.collect_list("position")).alias("positions"))
+
+
+def indicators(positions: Column, size: int) -> Column:
+    """An array of ``size`` zeros with ones at the given sorted positions (from 1)."""
+    ends = F.concat(F.array(F.lit(0).cast("long")), positions, F.array(F.lit(size + 1).cast("long")))
+    gap = lambda i: F.array_repeat(F.lit(0.0), (ends[i] - ends[i - 1] - 1).cast("int"))
+    ones = F.transform(F.sequence(F.lit(1), F.size(positions)), lambda i: F.concat(gap(i), F.array(F.lit(1.0))))
+    filled = F.when(F.size(positions) > 0, F.flatten(ones)).otherwise(F.array().cast("array<double>"))
+    return F.concat(filled, gap(F.size(positions) + 1))
+
+
+def scaled_numeric(fitted: list[tuple[str, float, float, float, float]]) -> Column:
+    """The numeric features, filled, centred and scaled, as one array."""
+    filled = ((F.coalesce(F.nanvl(col(c).cast("double"), F.lit(None)), F.lit(median)), mean, scale) for c, median, mean, _, scale in fitted)
+    return F.array(*((value - F.lit(mean)) / F.lit(scale) for value, mean, scale in filled)).cast("array<double>")

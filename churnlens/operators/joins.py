@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.columns import binary_label, col, quote
@@ -81,3 +83,33 @@ def customer_360(tables: dict[str, DataFrame], spec: DatasetSpec = DEFAULT_SPEC)
             out = entity_join(out, right, step.key)
     out = drop_exact(out, spec.dropped_after_join)
     return with_target(out, spec)
+
+
+def joined_row_counts(tables: dict[str, DataFrame], spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
+    """How many rows of each source a customer has, and how many the joined table gives it.
+
+    One row per key found in any keyed source: ``n_<source>`` per source (for
+    a lookup table, the pairs with the rows that lead to it), ``n_joined``, and
+    ``lost_at``, the first source in join order without a row. The join itself
+    never runs: each source is reduced to counts per key, and a customer's
+    joined rows are the product of its counts.
+    """
+    names = [spec.base_table, *(step.table for step in spec.joins)]
+    lookups = {step.table: step.key for step in spec.joins if step.lookup}
+    keyed = [name for name in names if name not in lookups]
+    # The source that holds a lookup's key stands for both: its rows count as pairs.
+    leads = {next(name for name in keyed if key in tables[name].columns): (lookup, key) for lookup, key in lookups.items()}
+    parts = []
+    for name in keyed:
+        rows = tables[name].groupBy(spec.key, *([leads[name][1]] if name in leads else [])).agg(F.count(F.lit(1)).alias("n"))
+        counts = {name: F.col("n")}
+        if name in leads:
+            lookup, key = leads[name]
+            matches = tables[lookup].where(col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("matches"))
+            rows = rows.join(matches, key, "left")
+            counts[lookup] = F.col("n") * F.coalesce("matches", F.lit(0))
+        parts.append(rows.select(col(spec.key).alias(spec.raw_key), *(counts.get(c, F.lit(0)).cast("bigint").alias(f"n_{c}") for c in names)))
+    total = reduce(DataFrame.union, parts).groupBy(spec.raw_key).agg(*(F.sum(f"n_{c}").alias(f"n_{c}") for c in names))
+    joined = reduce(Column.__mul__, (F.col(f"n_{c}") for c in names if c not in leads))
+    lost = F.coalesce(*(F.when(F.col(f"n_{c}") == 0, F.lit(c)) for c in names))
+    return total.select("*", joined.alias("n_joined"), lost.alias("lost_at"))

@@ -11,6 +11,8 @@ bounded by the slice count), and a window within each slice finishes the sum.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,3 +61,27 @@ def running_totals(
 def row_numbers(df: DataFrame, order_by: list[Column], name: str = "rank") -> DataFrame:
     """``df`` with a 1-based position in ``order_by`` order (ties broken arbitrarily)."""
     return running_totals(df, order_by, {name: F.lit(1).cast("long")})
+
+
+def following(df: DataFrame, group_by: list[str], order_by: list[str], value: str, name: str, slices: int | None = None) -> DataFrame:
+    """``df`` with ``name``: the ``value`` of the next row of the same group.
+
+    Rows of a group follow each other by ``order_by`` (ascending, nulls
+    first); the last one gets NULL. A group may hold any share of the rows,
+    since slices of the order cut through it: a slice's last row takes its
+    value from the first row of the next slice that has any.
+    """
+    keys = [*group_by, *order_by]
+    ranged = (
+        df.repartitionByRange(slices or slice_count(df), *keys).withColumn(_SLICE, F.spark_partition_id()).checkpoint(eager=True)
+    )
+    found = F.struct(F.col(value).alias("value"))
+    # Nulls come first in a struct's order too, so this is each slice's first row.
+    starts = ranged.groupBy(_SLICE).agg(F.min(F.struct(*keys, found.alias("found"))).alias("__start"))
+    after = starts.select(_SLICE, F.lead("__start").over(Window.orderBy(_SLICE)).alias("__start"))
+    within = Window.partitionBy(_SLICE, *group_by).orderBy(*order_by)
+    same_group = [F.col(f"__start.{c}").eqNullSafe(F.col(c)) for c in group_by]
+    across = F.when(reduce(Column.__and__, same_group), F.col("__start.found"))
+    # One row per slice: the table of starts is bounded by the slice count.
+    out = ranged.withColumn("__next", F.lead(found).over(within)).join(F.broadcast(after), _SLICE, "left")
+    return out.select(*df.columns, F.coalesce("__next", across)["value"].alias(name))

@@ -77,6 +77,24 @@ def flag_violations(df: DataFrame, spec: DatasetSpec = DEFAULT_SPEC) -> DataFram
     return _explode_failures(df, spec.key, checks, "string").drop("rule")
 
 
+def broken_values(df: DataFrame, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
+    """Every value that breaks a rule: key, rule, column_name and the value as text."""
+    checks = [(rule, name, build()) for rule, name, build in all_rules(spec) if name in df.columns]
+    return _explode_failures(df, spec.key, checks, "string")
+
+
+def without_broken_values(df: DataFrame, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
+    """``df`` with every value that breaks a rule turned into NULL.
+
+    All rules are expressions over one row, so this is a single projection.
+    NULL passes every rule, so a second pass changes nothing.
+    """
+    failures: dict[str, Column] = {}
+    for _, name, build in all_rules(spec):
+        failures[name] = failures[name] | build() if name in failures else build()
+    return df.select(*(F.when(~failures[c], col(c)).alias(c) if c in failures else col(c) for c in df.columns))
+
+
 def yes_no(c: Column) -> Column:
     """Exactly Yes gives 1, exactly No gives 0, anything else NULL."""
     return F.when(c == F.lit(FLAG_TRUE), F.lit(1)).when(c == F.lit(FLAG_FALSE), F.lit(0)).cast("int")

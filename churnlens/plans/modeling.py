@@ -15,17 +15,21 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.functions.columns import col
+from churnlens.functions.columns import as_double, col
 from churnlens.operators import evaluation, models, split
 from churnlens.operators.features import (
     FittedFeatures,
-    features_array,
+    category_dictionary,
+    category_positions,
+    exact_medians,
     fit_features,
-    encode,
+    fit_numeric,
+    indicators,
     preprocessing_stages,
+    scaled_numeric,
     training_modes,
 )
-from churnlens.operators.profile import feature_columns
+from churnlens.operators.profile import feature_columns, mode_of_counts
 from churnlens.plans.customer import customer_table
 from churnlens.session import checkpoint_root, run_folder
 from churnlens.sources import files
@@ -77,9 +81,9 @@ def train_logistic(table: DataFrame, spec: DatasetSpec = DEFAULT_SPEC, train: Da
     return fitted, model
 
 
-def _scored(model: PipelineModel, rows: DataFrame, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
+def _scored(model: PipelineModel, rows: DataFrame, spec: DatasetSpec = DEFAULT_SPEC, *more: str) -> DataFrame:
     out = models.score_rows(model, rows)
-    return out.select(col(spec.key), col(spec.target).cast("int").alias("label"), "score", "prediction")
+    return out.select(col(spec.key), col(spec.target).cast("int").alias("label"), "score", "prediction", *more)
 
 
 def baseline(spark: SparkSession, data_dir: str, test_size=None, seed=None, spec=DEFAULT_SPEC) -> TrainedBaseline:
@@ -105,14 +109,13 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted = fit_features(_train(split_table(spark, data_dir)))
-    rows = [(c, median) for c, median, *_ in fitted.numeric]
+    train = _train(split_table(spark, data_dir))
+    rows = list(exact_medians(train, feature_columns(train)[0]).items())
     return spark.createDataFrame(rows, "column_name string, median double")
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted = fit_features(_train(split_table(spark, data_dir)))
-    rows = [(c, mean, std, scale) for c, _, mean, std, scale in fitted.numeric]
+    rows = [(c, mean, std, scale) for c, _, mean, std, scale in fit_numeric(_train(split_table(spark, data_dir)))]
     return spark.createDataFrame(rows, "column_name string, mean double, std_pop double, scale double")
 
 
@@ -122,25 +125,47 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_modes(train, categorical)
 
 
+CATALOG = "position int, feature_name string, source_column string, category string"
+
+
 def catalog_frame(spark: SparkSession, fitted: FittedFeatures) -> DataFrame:
-    schema = "position int, feature_name string, source_column string, category string"
-    return spark.createDataFrame(fitted.catalog(), schema)
+    return spark.createDataFrame(fitted.catalog(), CATALOG)
+
+
+def dictionary_catalog(numeric: list[str], dictionary: DataFrame) -> DataFrame:
+    """The ordered names of all encoded features: numeric ones, then the dictionary's categories."""
+    spark = dictionary.sparkSession
+    first = spark.createDataFrame([(i, f"numeric__{c}", c, None) for i, c in enumerate(numeric, 1)], CATALOG)
+    category = F.concat(F.lit("categorical__"), "column_name", F.lit("_"), "value")
+    return first.union(dictionary.select((F.col("position") + len(numeric)).cast("int"), category, "column_name", "value"))
 
 
 def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog_frame(spark, fit_features(_train(split_table(spark, data_dir))))
+    train = _train(split_table(spark, data_dir))
+    numeric, categorical = feature_columns(train)
+    types = dict((f.name, f.dataType) for f in train.schema.fields)
+    held = train.agg(*(F.count(as_double(c, types[c])).alias(c) for c in numeric)).first().asDict() if numeric else {}
+    return dictionary_catalog([c for c in numeric if held[c]], category_dictionary(train, categorical))
 
 
 def feature_table_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Encoded features of every customer-table row with its split, written
-    as a table, with the feature catalog written beside it as JSON."""
-    table = split_table(spark, data_dir)
-    fitted = fit_features(_train(table))
-    encoded = encode(table, fitted).select(
-        "customerid", "split", F.col("target").cast("int").alias("target"), features_array().alias("features")
-    )
+    as a table, with the feature catalog written beside it as JSON.
+
+    Categories are encoded by joins with a dictionary table, which is written
+    too, so a column may have any number of them.
+    """
     folder = out_dir or run_folder(spark, "feature_table")
-    catalog_frame(spark, fitted).coalesce(1).write.mode("overwrite").json(folder + "/feature_catalog")
+    # Row numbers are written, so that every later read sees the same ones.
+    table = store(split_table(spark, data_dir).withColumn("__row", F.monotonically_increasing_id()), folder + "/rows")
+    train = _train(table).drop("__row")
+    numeric, (_, categorical) = fit_numeric(train), feature_columns(train)
+    dictionary = store(category_dictionary(train, categorical), folder + "/dictionary")
+    dictionary_catalog([c for c, *_ in numeric], dictionary).orderBy("position").write.mode("overwrite").json(folder + "/feature_catalog")
+    modes = {r["column_name"]: r["mode"] for r in mode_of_counts(dictionary).collect()}
+    positions = category_positions(table, "__row", dictionary, modes, train.count())
+    features = F.concat(scaled_numeric(numeric), indicators(F.coalesce("positions", F.array().cast("array<bigint>")), dictionary.count()))
+    encoded = table.join(positions, "__row", "left").select("customerid", "split", F.col("target").cast("int").alias("target"), features.alias("features"))
     return store(encoded, folder + "/features")
 
 
@@ -207,15 +232,22 @@ def baseline_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir + "/confusion_matrix_table")
 
 
+def fold_scores(folds: DataFrame, fold: int, spec: DatasetSpec = DEFAULT_SPEC, *more: str) -> DataFrame:
+    """The fold's rows scored by a model fitted on the other folds, preprocessing included.
+
+    ``more`` names table columns to keep beside key, label, score and prediction.
+    """
+    train, held = folds.where(F.col("fold") != fold).drop("fold"), folds.where(F.col("fold") == fold).drop("fold")
+    _, model = train_logistic(folds, spec, train)
+    return _scored(model, held, spec, *more)
+
+
 def cross_validated_logistic(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Per fold: refit everything on the other folds, score the fold."""
     folds = store(split.stratified_folds(customer_table(spark, data_dir), k=k), run_folder(spark, "cv_folds"))
     rows = []
     for f in range(1, k + 1):
-        train = folds.where(F.col("fold") != f).drop("fold")
-        held = folds.where(F.col("fold") == f).drop("fold")
-        _, model = train_logistic(folds, train=train)
-        scored = _scored(model, held)
+        scored = fold_scores(folds, f)
         m = evaluation.classification_metrics(scored).collect()[0]
         ap = evaluation.pr_auc(scored).collect()[0].pr_auc
         rows.append((f, m.n, m.accuracy, m.precision, m.recall, m.f1, m.roc_auc, ap))

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import rules
-from churnlens.plans.customer import CUSTOMER_TABLE_SQL, customer_table
+from churnlens.operators.joins import joined_row_counts
+from churnlens.plans.customer import CUSTOMER_TABLE_SQL, customer_table, write_customer_table
+from churnlens.session import run_folder
+from churnlens.sources.tables import load_tables
 from churnlens.spec import DEFAULT_SPEC
 
 
@@ -29,6 +32,24 @@ def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.anomaly_report(customer_table(spark, data_dir))
 
 
+def cleaned_customer_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a customer table fit for training, and a log of what was taken out.
+
+    Values that break a domain rule become NULL, and rows equal in every
+    column are kept once. The folder holds the ``customers`` and, for each
+    value taken out, its customer, column and rule under ``blanked_values``.
+    """
+    out_dir = out_dir or run_folder(spark, "cleaned_customer_table")
+    table = write_customer_table(customer_table(spark, data_dir), out_dir + "/before")
+    rules.broken_values(table).write.mode("overwrite").parquet(out_dir + "/blanked_values")
+    return write_customer_table(rules.without_broken_values(table).distinct(), out_dir + "/customers")
+
+
+def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain per customer which source makes the joined table lose or multiply rows."""
+    return joined_row_counts(load_tables(spark, data_dir))
+
+
 # Reference statements in DuckDB SQL over the raw source views, used by tests.
 _C = f"WITH customer AS ({CUSTOMER_TABLE_SQL})"
 _FLAGS = DEFAULT_SPEC.flag_columns
@@ -79,3 +100,32 @@ UNION ALL SELECT 'satisfaction_range', 'satisfactionscore',
     "FROM customer\n"
     for name in _FLAGS
 )
+
+_BROKEN = {"age": "age < 0 OR age > 120", "satisfactionscore": "satisfactionscore < 1 OR satisfactionscore > 5"}
+_BROKEN |= {name: f"{name} NOT IN ({_in(allowed)})" for _, name, allowed in DEFAULT_SPEC.domain_rules}
+_BROKEN |= {name: f"{name} NOT IN ('Yes', 'No')" for name in _FLAGS}
+
+CLEANED_CUSTOMER_TABLE_SQL = f"""{_C}
+SELECT DISTINCT * REPLACE ({', '.join(f'CASE WHEN {broken} THEN NULL ELSE {name} END AS {name}' for name, broken in _BROKEN.items())})
+FROM customer
+"""
+
+SOURCE_RECONCILIATION_SQL = f"""{_C},
+ids AS (
+    SELECT customer_id FROM demographics UNION SELECT customer_id FROM locations
+    UNION SELECT customer_id FROM services UNION SELECT customer_id FROM churn_status
+),
+counts AS (
+    SELECT customer_id,
+           (SELECT count(*) FROM demographics t WHERE t.customer_id = i.customer_id) AS n_demographics,
+           (SELECT count(*) FROM locations t WHERE t.customer_id = i.customer_id) AS n_locations,
+           (SELECT count(*) FROM services t WHERE t.customer_id = i.customer_id) AS n_services,
+           (SELECT count(*) FROM locations t JOIN population p USING (zip_code) WHERE t.customer_id = i.customer_id) AS n_population,
+           (SELECT count(*) FROM churn_status t WHERE t.customer_id = i.customer_id) AS n_churn_status,
+           (SELECT count(*) FROM customer t WHERE t.customerid = i.customer_id) AS n_joined
+    FROM ids i
+)
+SELECT *, CASE 0 WHEN n_demographics THEN 'demographics' WHEN n_locations THEN 'locations' WHEN n_services THEN 'services'
+               WHEN n_population THEN 'population' WHEN n_churn_status THEN 'churn_status' END AS lost_at
+FROM counts
+"""
