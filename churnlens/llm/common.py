@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from churnlens.session import run_folder
 # Thai, Lao, Burmese, Khmer, Japanese and Chinese.
 UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 
+# Bits in a bitmap of keys: 16 MB.
+BITS = 1 << 27
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -31,6 +35,30 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bitmap_place(key: Column) -> Column:
+    """The bit that stands for a hash in a ``bitmap``."""
+    return key.bitwiseAND(F.lit(BITS - 1))
+
+
+def bitmap(hashes: Column, keys: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a bit for every hash of ``keys``, to pass over most others.
+
+    It lets every key through, and of others the more the more keys it holds,
+    so what it lets through still has to be matched exactly.
+    """
+    places = keys.select(bitmap_place(hashes).alias("place"))
+    words = places.groupBy(F.shiftright("place", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits"))
+    found, bits = words.toPandas(), np.zeros(BITS // 64, dtype=np.int64)
+    bits[found["word"].to_numpy(dtype=np.int64)] = found["bits"]
+    return bits
+
+
+def in_bitmap(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes may be among the bitmap's keys."""
+    places = hashes & (BITS - 1)
+    return (bits[places >> 6] >> (places & 63)) & 1 == 1
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder`` (default: ``TOKENIZER_DIR``)."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

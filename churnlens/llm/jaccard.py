@@ -6,7 +6,9 @@ shingles have one global order, rare ones first, and each document offers a
 prefix of its ordered set. The shortest prefix that is safe must share one
 shingle with a similar document's; every shingle more in both prefixes raises
 by one what a similar pair must share. Each document takes the length whose
-estimated candidates cost least.
+estimated candidates cost least. Two sets of known sizes must share more than
+the least that either could need, so pairs also count only shingles that stand
+early enough in both orders.
 
 Large groups of near copies would still pair every member with every other.
 So members are first linked to one leader per shared shingle and merged into
@@ -27,7 +29,7 @@ from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.common import read_table, stored
+from churnlens.llm.common import bitmap, in_bitmap, read_table, stored
 from churnlens.llm.components import components
 from churnlens.llm.shingles import HASH, mixed, portions, shingle_sets
 
@@ -37,12 +39,12 @@ BUCKETS, CHUNK = 1 << 20, 1 << 15
 CHECK_COST = 8
 LONGEST_MATCH = 32
 LEADER_ROUNDS = 6
+# Leaders are chosen for shingles that at least so many documents hold.
+LED = 16
 # Prefix shingles that one task checks for repeats.
 SHARD = 2_000_000
 # Pairs that meet one copy of a document's set.
 MEETINGS = 200
-# Bits of the map that tells which documents are in a pair.
-MARKS = 1 << 27
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
@@ -104,9 +106,10 @@ def _levels(counts: np.ndarray) -> np.ndarray:
 
 
 def _postings(docs: DataFrame, levels: np.ndarray, words: int, percent: int, shards: int) -> DataFrame:
-    """``shingle``, ``id`` and ``need`` for every prefix shingle that may occur twice.
+    """``shingle``, ``id``, ``need`` and ``place`` for every prefix shingle that may occur twice.
 
-    ``need`` is how many shared shingles make the document a candidate. Most
+    ``need`` is how many shared shingles make the document a candidate, and
+    ``place`` where the shingle stands in the document's order, from 0. Most
     shingles occur once and can't match, so postings of ordinary shingles are
     first packed by hash and checked shard by shard. Frequent ones need no
     check and are spread by document.
@@ -127,11 +130,12 @@ def _postings(docs: DataFrame, levels: np.ndarray, words: int, percent: int, sha
                 ordered = np.sort((owner << np.uint64(48)) | (level << places) | (values >> np.uint64(8))) & HASH
                 cost = np.append(0.0, np.cumsum(frequency[(ordered >> places).astype(np.int64)]))
                 starts = np.cumsum(sizes) - sizes
-                overlap = (percent * sizes + 99) // 100
+                # What a document must share with a partner, and with one that isn't smaller.
+                overlap, equal = -(-percent * sizes // 100), -(-2 * percent * sizes // (100 + percent))
                 need, best = np.zeros(len(sizes), dtype=np.int64), np.full(len(sizes), np.inf)
                 for match in range(1, LONGEST_MATCH + 1):
                     allowed = (sizes > 0) & (match <= overlap)
-                    read = cost[np.where(allowed, starts + sizes - overlap + match, starts)] - cost[starts]
+                    read = cost[np.where(allowed, starts + np.minimum(sizes, sizes - equal + match), starts)] - cost[starts]
                     # A candidate is read at least ``match`` times, which bounds their number.
                     estimate = np.where(allowed, read + CHECK_COST * read / match, np.inf)
                     need, best = np.where(estimate < best, match, need), np.minimum(estimate, best)
@@ -142,13 +146,14 @@ def _postings(docs: DataFrame, levels: np.ndarray, words: int, percent: int, sha
                 spread = np.where(shingles >> places > 0, shards + mixed(holder.astype(np.uint64)) % np.uint64(shards), shingles % np.uint64(shards)).astype(np.int64)
                 order = np.argsort(spread, kind="stable")
                 found, first = np.unique(spread[order], return_index=True)
-                columns = [shingles[order].view(np.uint8).reshape(-1, 8)[:, :6], holder[order].astype(np.int64), np.repeat(need, length)[order].astype(np.uint8)]
+                place = (np.arange(ends[-1]) - np.repeat(ends[:-1], length)).astype(np.int32)
+                columns = [shingles[order].view(np.uint8).reshape(-1, 8)[:, :6], holder[order].astype(np.int64), np.repeat(need, length)[order].astype(np.uint8), place[order]]
                 cuts = list(zip(first, np.append(first[1:], len(order))))
                 packed = [pa.array([column[a:b].tobytes() for a, b in cuts], pa.binary()) for column in columns]
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), *packed], names=["shard", "shingles", "ids", "needs"])
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), *packed], names=["shard", "shingles", "ids", "needs", "places"])
 
     def check(key: tuple, rows: pa.Table) -> pa.Table:
-        packed, ids, needs = (b"".join(rows.column(name).to_pylist()) for name in ("shingles", "ids", "needs"))
+        packed, ids, needs, held = (b"".join(rows.column(name).to_pylist()) for name in ("shingles", "ids", "needs", "places"))
         wide = np.zeros((len(needs), 8), dtype=np.uint8)
         wide[:, :6] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, 6)
         shingles, ids = wide.view(np.int64).ravel(), np.frombuffer(ids, dtype=np.int64)
@@ -158,21 +163,11 @@ def _postings(docs: DataFrame, levels: np.ndarray, words: int, percent: int, sha
         if key[0].as_py() < shards:
             same = np.append(False, shingles[order][1:] == shingles[order][:-1])
             order = order[same | np.append(same[1:], False)]
-        columns = (shingles[order], ids[order], np.frombuffer(needs, dtype=np.uint8)[order].astype(np.int32))
-        return pa.table(dict(zip(("shingle", "id", "need"), columns)))
+        columns = (shingles[order], ids[order], np.frombuffer(needs, dtype=np.uint8)[order].astype(np.int32), np.frombuffer(held, dtype=np.int32)[order])
+        return pa.table(dict(zip(("shingle", "id", "need", "place"), columns)))
 
-    packed = docs.mapInArrow(offer, "shard long, shingles binary, ids binary, needs binary")
-    return packed.groupBy("shard").applyInArrow(check, "shingle long, id long, need int")
-
-
-def _marks(ids: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with a bit for every id, to pass over most others."""
-    bit = F.pmod(F.xxhash64("id"), F.lit(MARKS))
-    words = ids.select(F.shiftright(bit, 6).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {MARKS}L) & 63 as int))").alias("bit"))
-    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
-    marks = np.zeros(MARKS // 64, dtype=np.int64)
-    marks[found["word"].to_numpy(dtype=np.int64)] = found["bits"]
-    return marks
+    packed = docs.mapInArrow(offer, "shard long, shingles binary, ids binary, needs binary, places binary")
+    return packed.groupBy("shard").applyInArrow(check, "shingle long, id long, need int, place int")
 
 
 def _sets_of(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
@@ -181,12 +176,11 @@ def _sets_of(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
     Texts stay where they are; only the sets move, once, and lie by id.
     """
     spark = docs.sparkSession
-    marks = spark.sparkContext.broadcast(_marks(pairs.select(F.explode(F.array("a", "b")).alias("id"))))
+    marks = spark.sparkContext.broadcast(bitmap(F.xxhash64("id"), pairs.select(F.explode(F.array("a", "b")).alias("id"))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch.column(2).to_numpy()
-            batch = batch.filter(pa.array((marks.value[place >> 6] >> (place & 63)) & 1 == 1))
+            batch = batch.filter(pa.array(in_bitmap(marks.value, batch.column(2).to_numpy())))
             texts = batch.column(1).to_pylist()
             for part in portions(texts):
                 values, sizes = shingle_sets(texts[part], words)
@@ -195,7 +189,7 @@ def _sets_of(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
                     [batch.column(0)[part.start : part.stop], pa.ListArray.from_arrays(ends, pa.array(values.view(np.int64)))], names=["id", "shingles"]
                 )
 
-    found = docs.withColumn("mark", F.pmod(F.xxhash64("id"), F.lit(MARKS))).mapInArrow(run, "id long, shingles array<long>")
+    found = docs.withColumn("mark", F.xxhash64("id")).mapInArrow(run, "id long, shingles array<long>")
     return found.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "id").dropDuplicates(["id"])
 
 
@@ -238,10 +232,16 @@ def _across(postings: DataFrame, groups: DataFrame | None) -> DataFrame:
     return open_postings.drop("least").join(enough.select("id"), "id", "left_semi")
 
 
+def _short_prefixes(postings: DataFrame, percent: int) -> DataFrame:
+    """What a document offers to partners that aren't smaller, which must share more with it."""
+    return postings.where(F.col("place") < F.col("n") - F.ceil(F.col("n") * 2 * percent / (100 + percent)) + F.col("need"))
+
+
 def _pairs_to_come(postings: DataFrame) -> tuple[float, int]:
-    """How many pairs a join of the postings makes at most, and their number."""
-    sizes = postings.groupBy("shingle").count()
-    pairs, rows = sizes.agg(F.sum(F.col("count") * (F.col("count") - 1.0) / 2), F.sum("count")).first()
+    """How many pairs of different components a join of the postings makes at most, and their number."""
+    sizes = postings.groupBy("shingle", "component").count().withColumn("own", F.col("count").cast("double") ** 2)
+    sums = sizes.groupBy("shingle").agg(F.sum("count").alias("count"), F.sum("own").alias("own"))
+    pairs, rows = sums.agg(F.sum((F.col("count").cast("double") ** 2 - F.col("own")) / 2), F.sum("count")).first()
     return pairs or 0.0, rows or 0
 
 
@@ -270,31 +270,36 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     links = spark.createDataFrame([], "a long, b long")
     rest, before = stored(_across(postings, None), "open-postings"), float("inf")
     for turn in range(LEADER_ROUNDS):
-        to_come, rows = _pairs_to_come(rest)
+        to_come, rows = _pairs_to_come(_short_prefixes(rest, percent))
         # Few pairs are left, or the last leaders merged little: the join does the rest.
-        if to_come <= 2 * rows or to_come > before / 2:
+        if to_come <= 2 * rows or to_come > before * 0.8:
             break
         before = to_come
-        leaders = rest.groupBy("shingle").agg(F.min_by(F.struct("id", "component"), F.xxhash64(F.lit(turn), "id")).alias("leader"))
-        pairs = (
-            rest.join(leaders, "shingle")
-            .where("component != leader.component")
-            .groupBy(F.col("id").alias("a"), F.col("leader.id").alias("b"))
-            .agg(F.count("*").alias("shared"), F.min("need").alias("need"))
-            .where("shared >= need")
-            .select("a", "b")
+        # Copies differ from each other more than from what they were copied from. That text
+        # has the fewest rare shingles, so common ones stand first in its order, and it leads.
+        # A document meets a leader at only some of the shingles they share: one is enough here.
+        leaders = (
+            rest.groupBy("shingle")
+            .agg(F.min_by(F.struct("id", "component", "n"), F.struct(F.floor(F.col("place") * 16 / F.col("n")), F.xxhash64(F.lit(turn), "id"))).alias("leader"), F.count("*").alias("holders"))
+            .where(F.col("holders") >= LED)
         )
+        near = F.least("n", "leader.n") * 100 >= F.greatest("n", "leader.n") * percent
+        pairs = rest.join(leaders, "shingle").where(near & (F.col("component") != F.col("leader.component"))).select(F.col("id").alias("a"), F.col("leader.id").alias("b")).distinct()
         links = links.union(_linked(pairs, known, words, percent))
         rest = stored(_across(rest.drop("component"), components(links)), "open-postings")
 
-    other = rest.select("shingle", F.col("id").alias("b"), F.col("n").alias("other_n"), F.col("need").alias("other_need"), F.col("component").alias("other"))
-    # Sets whose sizes differ more than the similarity allows can't be similar.
-    near_size = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent
+    small = _short_prefixes(rest, percent).select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "need", "place", "component")))
+    ordered = F.struct("n", "id") > F.struct("other_n", "other_id")
+    least = F.least("need", "other_need")
+    # A similar pair shares so much that the shared shingles begin early in both.
+    spare = least - F.ceil((F.col("n") + F.col("other_n")) * percent / (100 + percent))
+    early = (F.col("place") < F.col("n") + spare) & (F.col("other_place") < F.col("other_n") + spare)
+    near_size = F.col("other_n") * 100 >= F.col("n") * percent
     pairs = (
-        rest.join(other, "shingle")
-        .where((F.col("component") < F.col("other")) & near_size)
-        .groupBy(F.col("id").alias("a"), "b")
-        .agg(F.count("*").alias("shared"), F.min(F.least("need", "other_need")).alias("least"))
+        rest.join(small, "shingle")
+        .where((F.col("component") != F.col("other_component")) & ordered & near_size & early)
+        .groupBy(F.col("id").alias("a"), F.col("other_id").alias("b"))
+        .agg(F.count("*").alias("shared"), F.min(least).alias("least"))
         .where("shared >= least")
         .select("a", "b")
     )

@@ -1,113 +1,168 @@
 """Removal of passages that an earlier document holds.
 
-A passage is a run of lines, or a paragraph, of at least ``min_words`` words.
-Lines are normalised (case, white space and punctuation do not count). From
-every line and up to every line, the shortest run with enough words is reduced
-to a 128-bit digest, so together these runs cover any longer passage. Whole
-paragraphs get a digest too, which finds copies with other line breaks. The
-earliest place that holds a digest keeps its lines; every later one loses
-them. The places of removed lines in the original text are kept.
+Texts are cut into short units: at line ends, at punctuation, and after words
+chosen by their hash where neither comes for long. From every unit and up to
+every unit, the shortest run of units with ``min_words`` words is reduced to a
+digest, so together these runs cover any longer passage, wherever in a line
+it starts. Whole paragraphs get a digest too, which finds copies with other
+line breaks. Only words count: case, white space and punctuation don't. The
+earliest place that holds a digest keeps its text; every later one loses it.
+The places removed are kept, in characters of the original text.
+
+Most runs stand in one place only. So digests are counted first, and only
+those that may repeat are sent with their places.
 """
 
 from __future__ import annotations
 
-import hashlib
-import re
 from collections.abc import Iterator
-from itertools import accumulate
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
-
-from churnlens.llm.common import UNSPACED, read_table, stored, without_lines
-
-_WORD = re.compile(r"\w+")
-_UNSPACED = re.compile(f"[{UNSPACED}]")
-_WORD_OR_SIGN = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
-
-
-def _runs(lines: list[str], min_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """First line, last line and digest of every run of lines to compare."""
-    held, words, paragraphs, open_paragraph = [], [], [], False
-    for number, line in enumerate(lines):
-        found = (_WORD_OR_SIGN if _UNSPACED.search(line) else _WORD).findall(line.lower())
-        if found:
-            if not open_paragraph:
-                paragraphs.append(len(held))
-            held.append(number)
-            words.append(found)
-        open_paragraph = bool(found) or (open_paragraph and bool(line.strip()))
-    before = list(accumulate(map(len, words), initial=0))
-    runs = {(a, b - 1) for a, b in zip(paragraphs, [*paragraphs[1:], len(held)]) if before[b] - before[a] >= min_words}
-    start = 0  # the first line from which no run has ended yet
-    for end in range(len(held)):
-        while start <= end and before[end + 1] - before[start] >= min_words:
-            runs.add((start, end))
-            start += 1
-        if start:
-            runs.add((start - 1, end))
-    joined = [" ".join(found) for found in words]
-    for a, b in runs:
-        yield held[a], held[b], hashlib.blake2b(" ".join(joined[a : b + 1]).encode(), digest_size=16).digest()
-
-
-def _passages(min_words: int):
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in (whole[i : i + 500] for whole in batches for i in range(0, len(whole), 500)):
-            rows = [
-                (key, version, *run)
-                for key, version, text in zip(batch["id"], batch["version"], batch["text"])
-                for run in _runs(text.split("\n"), min_words)
-            ]
-            yield pd.DataFrame(rows, columns=["id", "version", "start", "end", "digest"]).astype({"id": batch["id"].dtype})
-
-    return split
-
-
-@F.pandas_udf(ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())])))
-def _spans(text: pd.Series, lines: pd.Series) -> pd.Series:
-    """Where the listed lines stand in each text, in characters."""
-
-    def find(value: str | None, numbers) -> list[dict[str, int]]:
-        if value is None or numbers is None or len(numbers) == 0:
-            return []
-        parts = value.split("\n")
-        starts = list(accumulate((len(part) + 1 for part in parts), initial=0))
-        return [{"start": starts[n], "end": starts[n] + len(parts[n])} for n in numbers]
-
-    return pd.Series([find(t, n) for t, n in zip(text, lines)], dtype=object)
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+
+from churnlens.llm.common import bitmap, in_bitmap, read_table, stored
+from churnlens.llm.shingles import PUNCTUATION, portions, run_hashes, word_spans
+
+# Signs that end a unit, and how many words go by, about, before one ends without any.
+_STOPS = np.isin(np.arange(256), list(b"\n.,;:!?|()"))
+_UNIT_WORDS = 16
+_SPANS = ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())]))
+
+
+def _lower(text: str | None) -> str:
+    """The text in lower case, if that keeps every character's place."""
+    lowered = (text or "").lower()
+    return lowered if len(lowered) == len(text or "") else text
+
+
+def _runs(texts: list[str | None], min_words: int) -> tuple[np.ndarray, ...]:
+    """Text number, first and last character (exclusive) and digest of every run.
+
+    A run's text ends where the next word starts, so it takes the signs and
+    spaces behind it along.
+    """
+    raw = [_lower(text).encode() for text in texts]
+    data, starts, ends, hashes, counts = word_spans(raw, PUNCTUATION, unspaced=True)
+    if not len(starts):
+        return (np.zeros(0, dtype=np.int64),) * 3 + (np.zeros(0, dtype=np.uint64),)
+    owner = np.repeat(np.arange(len(counts)), counts)
+    text_end = np.cumsum(counts)
+    last = np.arange(1, len(starts) + 1) == text_end[owner]
+    after = np.append(starts[1:], len(data))
+    seen = np.append(0, np.cumsum(_STOPS[data]))
+    line_ends = np.append(0, np.cumsum(data == 10))
+    unit = last | (seen[after] > seen[ends]) | (hashes % np.uint64(_UNIT_WORDS) == 0)
+    paragraph = last | (line_ends[after] > line_ends[ends] + 1)
+
+    def bounds(closing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        end = np.flatnonzero(closing) + 1
+        return np.append(0, end[:-1]), end
+
+    first, end = bounds(unit)
+    to = np.minimum(np.searchsorted(end, first + min_words), len(end) - 1)
+    since = np.maximum(np.searchsorted(first, end - min_words, side="right") - 1, 0)
+    runs = [(first, end[to]), (first[since], end), bounds(paragraph)]
+    begin, stop = (np.concatenate(side).astype(np.int64) for side in zip(*runs))
+    whole = (stop - begin >= min_words) & (owner[begin] == owner[stop - 1])
+    both = np.unique(begin[whole] << 32 | stop[whole])
+    begin, stop = both >> 32, both & 0xFFFFFFFF
+
+    # Bytes to characters, counted from each text's start.
+    characters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+    text_start = np.cumsum([0, *(len(r) + 1 for r in raw)])
+    text = owner[begin]
+    closes = np.where(last[stop - 1], text_start[text + 1] - 1, after[stop - 1])
+    base = characters[text_start[text]]
+    return text, characters[starts[begin]] - base, characters[closes] - base, run_hashes(hashes, begin, stop)
+
+
+def _digests(texts: DataFrame, min_words: int) -> DataFrame:
+    """``digest`` and how often it occurs, once per digest and portion of texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch.column("text").to_pylist()
+            for part in portions(values):
+                digests, times = np.unique(_runs(values[part], min_words)[3], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(digests.view(np.int64)), pa.array(times)], names=["digest", "times"])
+
+    return texts.select("text").mapInArrow(run, "digest long, times long")
+
+
+def _places(texts: DataFrame, repeated: DataFrame, min_words: int) -> DataFrame:
+    """Where runs stand whose digests may be repeated ones."""
+    marks = texts.sparkSession.sparkContext.broadcast(bitmap(F.col("digest"), repeated))
+    kind = texts.schema["id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch.column("text").to_pylist()
+            for part in portions(values):
+                text, start, end, digest = _runs(values[part], min_words)
+                kept = np.flatnonzero(in_bitmap(marks.value, digest.view(np.int64)))
+                row = pa.array(text[kept] + part.start)
+                columns = [batch.column("id").take(row), batch.column("version").take(row), *(pa.array(c[kept]) for c in (start, end, digest.view(np.int64)))]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "version", "start", "end", "digest"])
+
+    return texts.select("id", "version", "text").mapInArrow(run, f"id {kind}, version long, start long, end long, digest long")
 
 
 def repeated_passages(docs: DataFrame, id_col: str, text_col: str, min_words: int = 20) -> DataFrame:
-    """Lines to remove, one row per document that has any.
+    """Text to remove, one row per document that has any.
 
-    Columns: ``id``, ``version`` (hash of the text) and ``lines`` (sorted, from
-    0). Every line goes that lies in a run of lines which an earlier place
-    holds too, if the run has ``min_words`` words; in scripts without spaces
-    each character counts as a word. Blank lines inside a run go with it.
+    Columns: ``id``, ``version`` (hash of the text) and ``spans`` (first and
+    last character, exclusive; they may overlap). Everything goes that lies in
+    a run of units which an earlier place holds too, if the run has
+    ``min_words`` words; in scripts without spaces each sign counts as a word.
     Documents rank by id, runs by place, so a passage repeated within one
     document also keeps its first place only. Rows that repeat one id and text
     count as one document. Null texts and null ids have no passages.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text")).dropna()
-    kind = texts.schema["id"].dataType.simpleString()
-    runs = stored(texts.mapInPandas(_passages(min_words), f"id {kind}, version long, start int, end int, digest binary"), "passages")
+    repeated = _digests(texts, min_words).groupBy("digest").agg(F.sum("times").alias("times")).where("times > 1")
+    runs = stored(_places(texts, repeated, min_words), "passages")
     place = F.struct("id", "version", "start", "end")
     first = runs.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
     # A run that overlaps its own first place loses only what lies behind that.
     overlaps = (F.col("id") == F.col("first.id")) & (F.col("version") == F.col("first.version"))
-    start = F.when(overlaps, F.greatest("start", F.col("first.end") + 1)).otherwise(F.col("start"))
+    start = F.when(overlaps, F.greatest("start", F.col("first.end"))).otherwise(F.col("start"))
     return (
         runs.join(first.select("digest", "first"), "digest")
         .where(place != F.col("first"))
-        .select("id", "version", F.explode(F.sequence(start, F.col("end"))).alias("line"))
         .groupBy("id", "version")
-        .agg(F.sort_array(F.collect_set("line")).alias("lines"))
+        .agg(F.sort_array(F.collect_set(F.struct(start.alias("start"), "end"))).alias("spans"))
     )
 
 
+def _merged(text: str | None, spans) -> list[tuple[int, int]]:
+    """The spans without overlaps; one that ends the text takes the white space before it along."""
+    merged: list[tuple[int, int]] = []
+    for span in spans if text is not None and spans is not None else ():
+        start, end = span["start"], span["end"]
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(end, merged[-1][1])
+        elif start < end:
+            merged.append((start, end))
+    if merged and merged[-1][1] == len(text):
+        merged[-1] = len(text[: merged[-1][0]].rstrip()), len(text)
+    return merged
+
+
+@F.pandas_udf(StructType([StructField("text", StringType()), StructField("removed", _SPANS)]))
+def _cut(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    """Each text without its spans, and the spans taken out."""
+    rows = []
+    for value, found in zip(text, spans):
+        gone = _merged(value, found)
+        kept = zip([0, *(end for _, end in gone)], [*(start for start, _ in gone), None])
+        rows.append((value if not gone else "".join(value[a:b] for a, b in kept), [{"start": a, "end": b} for a, b in gone]))
+    return pd.DataFrame(rows, columns=["text", "removed"])
+
+
 def drop_repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 20, removed: str | None = None
 ) -> DataFrame:
@@ -117,12 +172,12 @@ def drop_repeated_passages(
     spans taken out, in characters of the original text.
     """
     gone = repeated_passages(docs, id_col, text_col, min_words).select(
-        F.col("id").alias("__id"), F.col("version").alias("__version"), F.col("lines").alias("__lines")
+        F.col("id").alias("__id"), F.col("version").alias("__version"), F.col("spans").alias("__spans")
     )
     same = (F.col("__id") == docs[id_col]) & (F.col("__version") == F.xxhash64(docs[text_col]))
-    text, lines = docs[text_col], F.col("__lines")
-    left = [without_lines(text, lines).alias(c) if c == text_col else docs[f"`{c}`"] for c in docs.columns]
-    return docs.join(gone, same, "left").select(*left, *([_spans(text, lines).alias(removed)] if removed else []))
+    joined = docs.join(gone, same, "left").withColumn("__cut", _cut(docs[text_col], F.col("__spans")))
+    left = [F.col("__cut.text").alias(c) if c == text_col else docs[f"`{c}`"] for c in docs.columns]
+    return joined.select(*left, *([F.col("__cut.removed").alias(removed)] if removed else []))
 
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

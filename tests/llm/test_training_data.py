@@ -149,7 +149,8 @@ def test_later_passages_go_with_their_places_kept(spark):
     got = {r["doc_id"]: r for r in out}
     assert len(out) == len(rows)
     assert got[1]["text"] == rows[0][1] and got[2]["text"] == f"ab\n{other}" and got[3]["text"] is None and got[None]["text"] == passage
-    assert [tuple(s) for s in got[2]["spans"]] == [(3, 3 + len(passage) + 1)]
+    # The passage goes with the "!" and the line break behind it.
+    assert [tuple(s) for s in got[2]["spans"]] == [(3, 3 + len(passage) + 2)]
 
 
 def test_passages_of_short_lines_go_whole(spark):
@@ -162,10 +163,59 @@ def test_passages_of_short_lines_go_whole(spark):
         9: "\n".join(["la la la"] * 9),
     }
     got = by_id(passages.drop_repeated_passages(spark.createDataFrame(list(rows.items()), "doc_id long, text string"), removed="spans"))
-    left = {2: "own c\nown d", 3: "own e\n\n\nown f", 5: "own g", 9: "\n".join(["la la la"] * 7)}
+    left = {2: "own c\nown d", 3: "own e\n\nown f", 5: "own g", 9: "\n".join(["la la la"] * 7)}
     assert {i: r["text"] for i, r in got.items()} == rows | left
-    start = len("own c\n")
-    assert "\n".join(rows[2][s["start"] : s["end"]] for s in got[2]["spans"]) == passage and got[2]["spans"][0]["start"] == start
+    assert [rows[2][s["start"] : s["end"]] for s in got[2]["spans"]] == [passage + "\n"]
+
+
+def prose(seed, n):
+    """Sentences on one line, with commas and words beyond ASCII."""
+    draw = random.Random(seed)
+    words = [draw.choice(WORDS) + draw.choice(["", "", "", "é", "ß", ",", ", ", ".", ". Ö"]) for _ in range(n)]
+    return " ".join(words)
+
+
+def test_passages_inside_lines_go_and_the_rest_stays(spark):
+    planted = [prose(100 + i, 60) for i in range(10)]
+    own = {i: (prose(i, 37), prose(1_000 + i, 41)) for i in range(60)}
+    rows = {i: f"{a} {planted[i % 10]} {b}" for i, (a, b) in own.items()}
+    rows[500] = " ".join(rows[3].split()).upper()  # a whole copy with other white space and case
+    docs = spark.createDataFrame([(i, t, 0) for i, t in rows.items()], "doc_id long, text string, digest int").repartition(5)
+    got = by_id(passages.drop_repeated_passages(docs, removed="spans"))
+    for i, (a, b) in own.items():
+        text, spans = rows[i], got[i]["spans"]
+        kept = "".join(text[x:y] for x, y in zip([0, *(s["end"] for s in spans)], [*(s["start"] for s in spans), None]))
+        assert got[i]["text"] == kept
+        if i < 10:
+            assert kept == text
+            continue
+        start, end = len(a) + 1, len(a) + 1 + len(planted[i % 10])
+        gone = sum(max(0, min(s["end"], end) - max(s["start"], start)) for s in spans)
+        # A word or two beside the passage may be equal by chance.
+        assert gone >= 0.75 * (end - start) and sum(s["end"] - s["start"] for s in spans) - gone <= 30
+    assert got[500]["text"] == ""
+    assert passages.drop_repeated_passages(docs.limit(0), removed="spans").count() == 0
+
+
+def test_near_copies_of_a_large_group_and_a_common_line(spark):
+    draw, base, line = random.Random(6), text_of(50, 90, 90).split(), text_of(51, 14, 14)
+    rows = []
+    for i in range(260):  # copies with up to 14 changed words: many link with the text itself only, some with none
+        words = list(base)
+        for place in draw.sample(range(90), draw.randint(0, 14)):
+            words[place] = f"edit{draw.randint(0, 10**9)}"
+        rows.append((i, " ".join(words)))
+    rows += [(1_000 + i, f"{line} {' '.join(f'own{i}x{k}' for k in range(i % 7))}") for i in range(260)]
+    sets = {i: {tuple(w[j : j + 5]) for j in range(max(1, len(w) - 4))} for i, w in ((i, t.split()) for i, t in rows)}
+    group = {i: i for i in sets}
+    for a in sets:
+        for b in sets:
+            if a < b and group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = {k: new if v == old else v for k, v in group.items()}
+    got = by_id(jaccard.similar_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)), "id")
+    assert {i: r["component"] for i, r in got.items()} == group
+    assert 20 < len(set(group.values())) < 400
 
 
 def test_fingerprints_tell_equality_and_edits(spark, docs, odd_texts):
