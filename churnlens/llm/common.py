@@ -16,8 +16,8 @@ from churnlens.session import run_folder
 # Thai, Lao, Burmese, Khmer, Japanese and Chinese.
 UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 
-# Bits in a bitmap of keys: 16 MB.
-BITS = 1 << 27
+# Bits in a bitmap of keys: 4 MB.
+BITS = 1 << 25
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

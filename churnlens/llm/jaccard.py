@@ -39,6 +39,8 @@ BUCKETS, CHUNK = 1 << 20, 1 << 15
 CHECK_COST = 8
 LONGEST_MATCH = 32
 LEADER_ROUNDS = 6
+# The join takes over once it compares at most so many pairs for each posting.
+PAIRS = 16
 # Leaders are chosen for shingles that at least so many documents hold.
 LED = 16
 # Prefix shingles that one task checks for repeats.
@@ -272,7 +274,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     for turn in range(LEADER_ROUNDS):
         to_come, rows = _pairs_to_come(_short_prefixes(rest, percent))
         # Few pairs are left, or the last leaders merged little: the join does the rest.
-        if to_come <= 2 * rows or to_come > before * 0.8:
+        if to_come <= PAIRS * rows or to_come > before * 0.8:
             break
         before = to_come
         # Copies differ from each other more than from what they were copied from. That text

@@ -9,8 +9,8 @@ line breaks. Only words count: case, white space and punctuation don't. The
 earliest place that holds a digest keeps its text; every later one loses it.
 The places removed are kept, in characters of the original text.
 
-Most runs stand in one place only. So digests are counted first, and only
-those that may repeat are sent with their places.
+Most runs stand in one place only. So the digests of the shortest runs are
+counted first, and only runs that may repeat are sent with their places.
 """
 
 from __future__ import annotations
@@ -40,15 +40,16 @@ def _lower(text: str | None) -> str:
 
 
 def _runs(texts: list[str | None], min_words: int) -> tuple[np.ndarray, ...]:
-    """Text number, first and last character (exclusive) and digest of every run.
+    """Text number, first and last character (exclusive), digest and opening of every run.
 
     A run's text ends where the next word starts, so it takes the signs and
-    spaces behind it along.
+    spaces behind it along. Its opening is the digest of the shortest run that
+    starts at the same place; only runs with a repeated opening can repeat.
     """
     raw = [_lower(text).encode() for text in texts]
     data, starts, ends, hashes, counts = word_spans(raw, PUNCTUATION, unspaced=True)
     if not len(starts):
-        return (np.zeros(0, dtype=np.int64),) * 3 + (np.zeros(0, dtype=np.uint64),)
+        return (np.zeros(0, dtype=np.int64),) * 3 + (np.zeros(0, dtype=np.uint64),) * 2
     owner = np.repeat(np.arange(len(counts)), counts)
     text_end = np.cumsum(counts)
     last = np.arange(1, len(starts) + 1) == text_end[owner]
@@ -77,17 +78,23 @@ def _runs(texts: list[str | None], min_words: int) -> tuple[np.ndarray, ...]:
     text = owner[begin]
     closes = np.where(last[stop - 1], text_start[text + 1] - 1, after[stop - 1])
     base = characters[text_start[text]]
-    return text, characters[starts[begin]] - base, characters[closes] - base, run_hashes(hashes, begin, stop)
+    # Runs lie by start, then length, so the first one of each start is its opening.
+    digests = run_hashes(hashes, begin, stop)
+    opens = np.append(True, begin[1:] != begin[:-1])[: len(begin)]
+    opening = digests[np.flatnonzero(opens)[np.cumsum(opens) - 1]]
+    return text, characters[starts[begin]] - base, characters[closes] - base, digests, opening
 
 
-def _digests(texts: DataFrame, min_words: int) -> DataFrame:
-    """``digest`` and how often it occurs, once per digest and portion of texts."""
+def _openings(texts: DataFrame, min_words: int) -> DataFrame:
+    """Every opening's ``digest`` and how often it occurs, once per digest and portion of texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column("text").to_pylist()
             for part in portions(values):
-                digests, times = np.unique(_runs(values[part], min_words)[3], return_counts=True)
+                text, start, _, _, opening = _runs(values[part], min_words)
+                first = np.append(True, (text[1:] != text[:-1]) | (start[1:] != start[:-1]))[: len(start)]
+                digests, times = np.unique(opening[first], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(digests.view(np.int64)), pa.array(times)], names=["digest", "times"])
 
     return texts.select("text").mapInArrow(run, "digest long, times long")
@@ -102,8 +109,8 @@ def _places(texts: DataFrame, repeated: DataFrame, min_words: int) -> DataFrame:
         for batch in batches:
             values = batch.column("text").to_pylist()
             for part in portions(values):
-                text, start, end, digest = _runs(values[part], min_words)
-                kept = np.flatnonzero(in_bitmap(marks.value, digest.view(np.int64)))
+                text, start, end, digest, opening = _runs(values[part], min_words)
+                kept = np.flatnonzero(in_bitmap(marks.value, opening.view(np.int64)))
                 row = pa.array(text[kept] + part.start)
                 columns = [batch.column("id").take(row), batch.column("version").take(row), *(pa.array(c[kept]) for c in (start, end, digest.view(np.int64)))]
                 yield pa.RecordBatch.from_arrays(columns, names=["id", "version", "start", "end", "digest"])
@@ -123,7 +130,7 @@ def repeated_passages(docs: DataFrame, id_col: str, text_col: str, min_words: in
     count as one document. Null texts and null ids have no passages.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text")).dropna()
-    repeated = _digests(texts, min_words).groupBy("digest").agg(F.sum("times").alias("times")).where("times > 1")
+    repeated = _openings(texts, min_words).groupBy("digest").agg(F.sum("times").alias("times")).where("times > 1")
     runs = stored(_places(texts, repeated, min_words), "passages")
     place = F.struct("id", "version", "start", "end")
     first = runs.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")

@@ -171,7 +171,7 @@ def test_passages_of_short_lines_go_whole(spark):
 def prose(seed, n):
     """Sentences on one line, with commas and words beyond ASCII."""
     draw = random.Random(seed)
-    words = [draw.choice(WORDS) + draw.choice(["", "", "", "é", "ß", ",", ", ", ".", ". Ö"]) for _ in range(n)]
+    words = [draw.choice(WORDS) + draw.choice(["", "", "", "é", "ñ", ",", ", ", ".", ". Ö"]) for _ in range(n)]
     return " ".join(words)
 
 
