@@ -247,6 +247,23 @@ def _pairs_to_come(postings: DataFrame) -> tuple[float, int]:
     return pairs or 0.0, rows or 0
 
 
+def _candidates(postings: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents of different components, how many shingles they share and must share."""
+    small = _short_prefixes(postings, percent).select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "need", "place", "component")))
+    ordered = F.struct("n", "id") > F.struct("other_n", "other_id")
+    least = F.least("need", "other_need")
+    # A similar pair shares so much that the shared shingles begin early in both.
+    spare = least - F.ceil((F.col("n") + F.col("other_n")) * percent / (100 + percent))
+    early = (F.col("place") < F.col("n") + spare) & (F.col("other_place") < F.col("other_n") + spare)
+    near_size = F.col("other_n") * 100 >= F.col("n") * percent
+    return (
+        postings.join(small, "shingle")
+        .where((F.col("component") != F.col("other_component")) & ordered & near_size & early)
+        .groupBy(F.col("id").alias("a"), F.col("other_id").alias("b"))
+        .agg(F.count("*").alias("shared"), F.min(least).alias("least"))
+    )
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
     """``id``, ``n_shingles`` and ``component`` of every row of ``docs``.
 
@@ -274,7 +291,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     for turn in range(LEADER_ROUNDS):
         to_come, rows = _pairs_to_come(_short_prefixes(rest, percent))
         # Few pairs are left, or the last leaders merged little: the join does the rest.
-        if to_come <= PAIRS * rows or to_come > before * 0.8:
+        # The first leaders always pay, since most groups of copies have one centre.
+        if (turn and to_come <= PAIRS * rows) or to_come > before * 0.8:
             break
         before = to_come
         # Copies differ from each other more than from what they were copied from. That text
@@ -290,21 +308,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         links = links.union(_linked(pairs, known, words, percent))
         rest = stored(_across(rest.drop("component"), components(links)), "open-postings")
 
-    small = _short_prefixes(rest, percent).select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "need", "place", "component")))
-    ordered = F.struct("n", "id") > F.struct("other_n", "other_id")
-    least = F.least("need", "other_need")
-    # A similar pair shares so much that the shared shingles begin early in both.
-    spare = least - F.ceil((F.col("n") + F.col("other_n")) * percent / (100 + percent))
-    early = (F.col("place") < F.col("n") + spare) & (F.col("other_place") < F.col("other_n") + spare)
-    near_size = F.col("other_n") * 100 >= F.col("n") * percent
-    pairs = (
-        rest.join(small, "shingle")
-        .where((F.col("component") != F.col("other_component")) & ordered & near_size & early)
-        .groupBy(F.col("id").alias("a"), F.col("other_id").alias("b"))
-        .agg(F.count("*").alias("shared"), F.min(least).alias("least"))
-        .where("shared >= least")
-        .select("a", "b")
-    )
+    pairs = _candidates(rest, percent).where("shared >= least").select("a", "b")
     groups = components(links.union(_linked(pairs, known, words, percent)))
     members = sized.join(same, ["n", "key1", "key2"], "left").join(groups.withColumnRenamed("id", "first"), "first", "left")
     return members.select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "first", "id").alias("component"))

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
@@ -45,6 +45,7 @@ def _runs(texts: list[str | None], min_words: int) -> tuple[np.ndarray, ...]:
     A run's text ends where the next word starts, so it takes the signs and
     spaces behind it along. Its opening is the digest of the shortest run that
     starts at the same place; only runs with a repeated opening can repeat.
+    Copies of a paragraph may have other units, so it is an opening itself.
     """
     raw = [_lower(text).encode() for text in texts]
     data, starts, ends, hashes, counts = word_spans(raw, PUNCTUATION, unspaced=True)
@@ -71,6 +72,7 @@ def _runs(texts: list[str | None], min_words: int) -> tuple[np.ndarray, ...]:
     whole = (stop - begin >= min_words) & (owner[begin] == owner[stop - 1])
     both = np.unique(begin[whole] << 32 | stop[whole])
     begin, stop = both >> 32, both & 0xFFFFFFFF
+    is_paragraph = np.isin(both, runs[2][0].astype(np.int64) << 32 | runs[2][1])
 
     # Bytes to characters, counted from each text's start.
     characters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
@@ -81,7 +83,7 @@ def _runs(texts: list[str | None], min_words: int) -> tuple[np.ndarray, ...]:
     # Runs lie by start, then length, so the first one of each start is its opening.
     digests = run_hashes(hashes, begin, stop)
     opens = np.append(True, begin[1:] != begin[:-1])[: len(begin)]
-    opening = digests[np.flatnonzero(opens)[np.cumsum(opens) - 1]]
+    opening = np.where(is_paragraph, digests, digests[np.flatnonzero(opens)[np.cumsum(opens) - 1]])
     return text, characters[starts[begin]] - base, characters[closes] - base, digests, opening
 
 
@@ -93,7 +95,7 @@ def _openings(texts: DataFrame, min_words: int) -> DataFrame:
             values = batch.column("text").to_pylist()
             for part in portions(values):
                 text, start, _, _, opening = _runs(values[part], min_words)
-                first = np.append(True, (text[1:] != text[:-1]) | (start[1:] != start[:-1]))[: len(start)]
+                first = np.append(True, (text[1:] != text[:-1]) | (start[1:] != start[:-1]) | (opening[1:] != opening[:-1]))[: len(start)]
                 digests, times = np.unique(opening[first], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(digests.view(np.int64)), pa.array(times)], names=["digest", "times"])
 
@@ -122,7 +124,7 @@ def repeated_passages(docs: DataFrame, id_col: str, text_col: str, min_words: in
     """Text to remove, one row per document that has any.
 
     Columns: ``id``, ``version`` (hash of the text) and ``spans`` (first and
-    last character, exclusive; they may overlap). Everything goes that lies in
+    last character, exclusive), in order and apart. Everything goes that lies in
     a run of units which an earlier place holds too, if the run has
     ``min_words`` words; in scripts without spaces each sign counts as a word.
     Documents rank by id, runs by place, so a passage repeated within one
@@ -141,22 +143,31 @@ def repeated_passages(docs: DataFrame, id_col: str, text_col: str, min_words: in
         runs.join(first.select("digest", "first"), "digest")
         .where(place != F.col("first"))
         .groupBy("id", "version")
-        .agg(F.sort_array(F.collect_set(F.struct(start.alias("start"), "end"))).alias("spans"))
+        .agg(_joined(F.sort_array(F.collect_set(F.struct(start.alias("start"), "end")))).alias("spans"))
     )
 
 
-def _merged(text: str | None, spans) -> list[tuple[int, int]]:
-    """The spans without overlaps; one that ends the text takes the white space before it along."""
-    merged: list[tuple[int, int]] = []
-    for span in spans if text is not None and spans is not None else ():
-        start, end = span["start"], span["end"]
-        if merged and start <= merged[-1][1]:
-            merged[-1] = merged[-1][0], max(end, merged[-1][1])
-        elif start < end:
-            merged.append((start, end))
-    if merged and merged[-1][1] == len(text):
-        merged[-1] = len(text[: merged[-1][0]].rstrip()), len(text)
-    return merged
+def _joined(spans: Column) -> Column:
+    """Sorted spans with those that touch or overlap joined into one."""
+
+    def add(done: Column, span: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
+        touches = (F.size(done) > 0) & (span["start"] <= last["end"])
+        return F.when(touches, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(F.concat(done, F.array(span)))
+
+    kept = F.filter(spans, lambda span: span["start"] < span["end"])
+    return F.aggregate(kept, F.array().cast("array<struct<start:bigint,end:bigint>>"), add)
+
+
+def _to_cut(text: str | None, spans) -> list[tuple[int, int]]:
+    """The spans; one that ends the text takes the white space before it along."""
+    if text is None or spans is None:
+        return []
+    cut = [(span["start"], span["end"]) for span in spans]
+    if cut and cut[-1][1] == len(text):
+        cut[-1] = len(text[: cut[-1][0]].rstrip()), len(text)
+    return cut
 
 
 @F.pandas_udf(StructType([StructField("text", StringType()), StructField("removed", _SPANS)]))
@@ -164,7 +175,7 @@ def _cut(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
     """Each text without its spans, and the spans taken out."""
     rows = []
     for value, found in zip(text, spans):
-        gone = _merged(value, found)
+        gone = _to_cut(value, found)
         kept = zip([0, *(end for _, end in gone)], [*(start for start, _ in gone), None])
         rows.append((value if not gone else "".join(value[a:b] for a, b in kept), [{"start": a, "end": b} for a, b in gone]))
     return pd.DataFrame(rows, columns=["text", "removed"])
