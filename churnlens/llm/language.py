@@ -26,16 +26,19 @@ LETTERS = re.compile(r"[^\W\d_]+")
 PARTS = (4, 3, 2, 1)
 UNKNOWN = "und"
 # Scores of words seen in a task are kept for reuse, up to this many words.
-TABLE_WORDS = 300_000
+TABLE_WORDS = 100_000
 _RESULT = StructType([StructField("lang", StringType()), StructField("score", DoubleType())])
 
 
 @dataclass
 class LanguageModel:
-    """Log frequencies per language; ``known[n]`` holds parts of n letters, ``known[0]`` words."""
+    """Log frequencies per language; ``known[n]`` holds parts of n letters, ``known[0]`` words.
+
+    Each entry maps words or parts to the rows of one matrix.
+    """
 
     languages: list[str]
-    known: dict[int, dict[str, np.ndarray]]
+    known: dict[int, tuple[dict[str, int], np.ndarray]]
 
     def score(self, words: list[str]) -> np.ndarray:
         """What each word adds to each language, one row per word.
@@ -44,18 +47,22 @@ class LanguageModel:
         words of such signs alone have no score.
         """
         found = np.zeros((len(words), len(self.languages)))
-        rest = []
+        rest, seen, places = [], [], []
+        index, table = self.known[0]
         for row, word in enumerate(words):
             if not any(map(str.isalpha, word)):
                 found[row] = np.nan
-            elif (known := self.known[0].get(word)) is not None:
-                found[row] = known
+            elif (place := index.get(word)) is not None:
+                seen.append(row)
+                places.append(place)
             else:
                 rest.append((row, f"<{word}>"))
+        if seen:
+            found[seen] = table[places]
         for n in PARTS:
-            table, owners, parts, missed = self.known[n], [], [], []
+            (index, table), owners, parts, missed = self.known[n], [], [], []
             for row, marked in rest:
-                held = [p for i in range(len(marked) - n + 1) if (p := marked[i : i + n]) in table]
+                held = [place for i in range(len(marked) - n + 1) if (place := index.get(marked[i : i + n])) is not None]
                 if held:
                     owners.append((row, len(held)))
                     parts.extend(held)
@@ -63,8 +70,7 @@ class LanguageModel:
                     missed.append((row, marked))
             if owners:
                 rows, sizes = np.array(owners).T
-                scores = np.array([table[p] for p in parts])
-                found[rows] = np.add.reduceat(scores, np.cumsum(sizes) - sizes) / sizes[:, None]
+                found[rows] = np.add.reduceat(table[parts], np.cumsum(sizes) - sizes) / sizes[:, None]
             rest = missed
         return found
 
@@ -80,7 +86,7 @@ def fit(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, texts_pe
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.lit(7), id_col).alias("draw")).dropna()
     per_language = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not per_language:
-        return LanguageModel([], {n: {} for n in (0, *PARTS)})
+        return LanguageModel([], {n: ({}, np.zeros((0, 0))) for n in (0, *PARTS)})
     share = F.create_map(*(F.lit(x) for lang, n in per_language.items() for x in (lang, min(1.0, texts_per_language / n))))
     drawn = rows.where(F.pmod("draw", F.lit(1_000_000)) < F.element_at(share, F.col("lang")) * 1_000_000)
     words = stored(
@@ -99,12 +105,12 @@ def fit(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, texts_pe
     return LanguageModel(languages, {n: _log_frequencies(table, languages, features) for n, table in tables.items()})
 
 
-def _log_frequencies(counts: DataFrame, languages: list[str], features: int) -> dict[str, np.ndarray]:
+def _log_frequencies(counts: DataFrame, languages: list[str], features: int) -> tuple[dict[str, int], np.ndarray]:
     wide = counts.groupBy("feature").pivot("lang", languages).agg(F.sum("count"))
     total = sum((F.coalesce(F.col(f"`{lang}`"), F.lit(0)) for lang in languages), F.lit(0))
     top = wide.orderBy(total.desc(), "feature").limit(features).collect()
     table = np.array([[row[lang] or 0 for lang in languages] for row in top], dtype=float).reshape(-1, len(languages)) + 0.5
-    return dict(zip((row["feature"] for row in top), np.log(table / table.sum(axis=0))))
+    return {row["feature"]: place for place, row in enumerate(top)}, np.log(table / table.sum(axis=0))
 
 
 def identify(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
