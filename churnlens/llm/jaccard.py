@@ -44,7 +44,7 @@ PAIRS = 16
 # Leaders are chosen for shingles that at least so many documents hold.
 LED = 16
 # Prefix shingles that one task checks for repeats.
-SHARD = 2_000_000
+SHARD = 1_000_000
 # Pairs that meet one copy of a document's set.
 MEETINGS = 200
 

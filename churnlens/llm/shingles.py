@@ -8,12 +8,11 @@ one shingle; a text without words has none.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 
 # Texts handled at once: about this many characters, and at most so many texts.
-PORTION, TEXTS = 1_000_000, 60_000
+PORTION, TEXTS = 500_000, 60_000
 HASH = np.uint64(2**48 - 1)
 # Code points of Thai, Lao, Burmese, Khmer, Japanese and Chinese below 65,536.
 UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF))
@@ -31,13 +30,14 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-@lru_cache(maxsize=4)
-def _powers_to(base: int, bits: int) -> np.ndarray:
-    return np.cumprod(np.append(np.uint64(1), np.full(2**bits, base % 2**64, dtype=np.uint64)), dtype=np.uint64)
+_known_powers: dict[int, np.ndarray] = {}
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    return _powers_to(base, max(n.bit_length(), 16))[:n]
+    """The first powers of a base; only the longest list so far is kept for each."""
+    if len(_known_powers.get(base, ())) < n:
+        _known_powers[base] = np.cumprod(np.append(np.uint64(1), np.full(max(n, PORTION), base % 2**64, dtype=np.uint64)), dtype=np.uint64)
+    return _known_powers[base][:n]
 
 
 def _word_hashes(data: np.ndarray, between: np.ndarray = _SPACE, parted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
