@@ -16,11 +16,12 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructType
+from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructType
 
 _NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -84,39 +85,64 @@ def first_sheet_rows(content: bytes) -> list[list[str | None]]:
     return rows
 
 
-def _typed(values: pd.Series, dtype) -> pd.Series:
-    if isinstance(dtype, (LongType, IntegerType)):
-        nums = pd.to_numeric(values, errors="coerce")
-        return nums.round().astype("Int64")
-    if isinstance(dtype, DoubleType):
-        return pd.to_numeric(values, errors="coerce").astype("float64")
-    return values.astype(object).where(values.notna(), None)
+def _whole(text: str) -> int:
+    number = Decimal(text)
+    if number != number.to_integral_value():
+        raise ValueError("not a whole number")
+    return int(number)
+
+
+# How the text of a cell becomes a value, and the type it gets. Whole numbers never
+# pass through a float, which would change large ones.
+_VALUES = {
+    LongType(): (_whole, pa.int64()),
+    IntegerType(): (_whole, pa.int32()),
+    DoubleType(): (float, pa.float64()),
+    StringType(): (str, pa.string()),
+}
+
+
+def _typed(name: str, cells: list[str | None], dtype: DataType) -> pa.Array:
+    """The cells of one column, exactly as they stand; a value that doesn't fit the type raises."""
+    if dtype not in _VALUES:
+        raise TypeError(f"workbook column {name!r} can't have the type {dtype.simpleString()}")
+    convert, kind = _VALUES[dtype]
+    values = []
+    for row, cell in enumerate(cells, 2):
+        try:
+            values.append(None if cell is None else convert(cell))
+        except (ValueError, ArithmeticError) as error:
+            raise ValueError(f"workbook column {name!r}, row {row}: {cell!r} is no {dtype.simpleString()}") from error
+    return pa.array(values, kind)
 
 
 def workbooks_to_rows(schema: StructType):
-    """A ``mapInPandas`` function from (path, content) batches to typed rows."""
+    """A ``mapInArrow`` function from workbook contents to typed rows."""
     names = [f.name for f in schema.fields]
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content in batch["content"]:
-                rows = first_sheet_rows(bytes(content))
+            for content in batch.column("content"):
+                rows = first_sheet_rows(content.as_py())
                 if not rows:
                     continue
-                header = [h if h is not None else "" for h in rows[0]]
-                body = [r + [None] * (len(header) - len(r)) for r in rows[1:]]
-                frame = pd.DataFrame([r[: len(header)] for r in body], columns=header, dtype=object)
-                empty = pd.Series([None] * len(frame), dtype=object)
-                out = {f.name: _typed(frame[f.name] if f.name in frame else empty, f.dataType) for f in schema.fields}
-                yield pd.DataFrame(out)[names]
+                if absent := [name for name in names if name not in rows[0]]:
+                    raise ValueError(f"workbook lacks the columns {absent}")
+                places = [rows[0].index(name) for name in names]
+                cells = ([row[at] if at < len(row) else None for row in rows[1:]] for at in places)
+                yield pa.RecordBatch.from_arrays([_typed(f.name, c, f.dataType) for f, c in zip(schema.fields, cells)], names=names)
 
     return parse
 
 
 def read_workbook_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The union of the first sheets of every .xlsx file in ``folder``."""
+    """The union of the first sheets of every .xlsx file in ``folder``.
+
+    Empty cells become NULL. A sheet without one of the declared columns, or
+    with a value that doesn't fit its column's type, is an error.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
-    return files.select("content").mapInPandas(workbooks_to_rows(schema), schema)
+    return files.select("content").mapInArrow(workbooks_to_rows(schema), schema)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
