@@ -7,6 +7,7 @@ from churnlens.operators.joins import customer_360
 # What each job reads from the joined table before anything is written.
 READ_FIRST = {
     "balanced_weights": ["target"],
+    "imbalance_ratio": ["target"],
 }
 
 
