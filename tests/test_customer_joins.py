@@ -8,6 +8,7 @@ from churnlens.operators.joins import customer_360
 READ_FIRST = {
     "balanced_weights": ["target"],
     "imbalance_ratio": ["target"],
+    "range_violations": ["customerid", "age", "satisfactionscore"],
 }
 
 
