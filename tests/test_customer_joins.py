@@ -9,6 +9,7 @@ READ_FIRST = {
     "balanced_weights": ["target"],
     "imbalance_ratio": ["target"],
     "range_violations": ["customerid", "age", "satisfactionscore"],
+    "churn_by_cohort": ["tenureinmonths", "target"],
 }
 
 
