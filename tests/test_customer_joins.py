@@ -10,6 +10,7 @@ READ_FIRST = {
     "imbalance_ratio": ["target"],
     "range_violations": ["customerid", "age", "satisfactionscore"],
     "churn_by_cohort": ["tenureinmonths", "target"],
+    "churn_by_zip": ["zipcode", "target"],
 }
 
 
