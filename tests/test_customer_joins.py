@@ -11,6 +11,7 @@ READ_FIRST = {
     "range_violations": ["customerid", "age", "satisfactionscore"],
     "churn_by_cohort": ["tenureinmonths", "target"],
     "churn_by_zip": ["zipcode", "target"],
+    "class_distribution": ["target"],
 }
 
 
