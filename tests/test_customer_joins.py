@@ -12,6 +12,7 @@ READ_FIRST = {
     "churn_by_cohort": ["tenureinmonths", "target"],
     "churn_by_zip": ["zipcode", "target"],
     "class_distribution": ["target"],
+    "majority_baseline": ["target"],
 }
 
 
