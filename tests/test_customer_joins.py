@@ -13,6 +13,7 @@ READ_FIRST = {
     "churn_by_zip": ["zipcode", "target"],
     "class_distribution": ["target"],
     "majority_baseline": ["target"],
+    "domain_violations": ["customerid", "offer", "internettype", "paymentmethod"],
 }
 
 
