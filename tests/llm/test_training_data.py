@@ -253,6 +253,20 @@ def test_quality_model_sums_to_one_and_separates(spark):
     assert np.allclose(np.exp(table.astype(float)).reshape(-1, quality.SYMBOLS).sum(axis=1), 1, atol=1e-3)
 
 
+def test_quality_tells_apart_characters_without_a_symbol(spark):
+    # Made-up texts over 90 characters, more than have a symbol of their own.
+    signs = [chr(0x4E00 + i) for i in range(90)]
+    known = ["".join(random.Random(i).choices(signs, k=300)) for i in range(20)]
+    texts = [*known, "".join(chr(0x7000 + i) for i in range(300)), "".join(chr(0x8000 + i % 90) for i in range(300))]
+    docs = spark.createDataFrame([(i, t, "zh") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    trusted = docs.where("doc_id < 20")
+    got = by_id(quality.quality_filter(docs, trusted.select("doc_id")))
+    assert all(got[i]["perplexity"] < 200 < 10_000 < got[j]["perplexity"] for i in range(20) for j in (20, 21))
+    symbol = quality.alphabet(trusted)
+    shares = np.exp(quality.character_shares(trusted, symbol).astype(float))
+    assert np.allclose(np.bincount(symbol, shares), 1, atol=1e-3)
+
+
 def test_archive_round_trip(spark, tmp_path):
     html = ["<p>one</p>", "WARC/1.1\r\n\r\nContent-Length: 3", None, "<p>one</p>", "", "日本\r\n\r\n"]
     pages = spark.createDataFrame([(i, None if i == 1 else f"http://x/{i}\r\nX: y", h) for i, h in enumerate(html)], "page_id long, url string, html string")
