@@ -14,6 +14,7 @@ READ_FIRST = {
     "class_distribution": ["target"],
     "majority_baseline": ["target"],
     "domain_violations": ["customerid", "offer", "internettype", "paymentmethod"],
+    "feature_catalog": ["target"],
 }
 
 
