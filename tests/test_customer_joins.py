@@ -15,6 +15,7 @@ READ_FIRST = {
     "majority_baseline": ["target"],
     "domain_violations": ["customerid", "offer", "internettype", "paymentmethod"],
     "feature_catalog": ["target"],
+    "feature_table_build": ["target"],
 }
 
 
