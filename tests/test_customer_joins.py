@@ -16,6 +16,7 @@ READ_FIRST = {
     "domain_violations": ["customerid", "offer", "internettype", "paymentmethod"],
     "feature_catalog": ["target"],
     "feature_table_build": ["target"],
+    "impute_median": ["target"],
 }
 
 
