@@ -17,6 +17,7 @@ READ_FIRST = {
     "feature_catalog": ["target"],
     "feature_table_build": ["target"],
     "impute_median": ["target"],
+    "impute_mode": ["target"],
 }
 
 
