@@ -18,6 +18,7 @@ READ_FIRST = {
     "feature_table_build": ["target"],
     "impute_median": ["target"],
     "impute_mode": ["target"],
+    "stratified_cv_folds": ["target"],
 }
 
 
