@@ -19,6 +19,7 @@ READ_FIRST = {
     "impute_median": ["target"],
     "impute_mode": ["target"],
     "stratified_cv_folds": ["target"],
+    "baseline_confusion_matrix": ["target"],
 }
 
 
