@@ -20,6 +20,7 @@ READ_FIRST = {
     "impute_mode": ["target"],
     "stratified_cv_folds": ["target"],
     "baseline_confusion_matrix": ["target"],
+    "compare_baselines": ["target"],
 }
 
 
