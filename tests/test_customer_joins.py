@@ -21,6 +21,7 @@ READ_FIRST = {
     "stratified_cv_folds": ["target"],
     "baseline_confusion_matrix": ["target"],
     "compare_baselines": ["target"],
+    "daily_batch_scoring": ["target"],
 }
 
 
