@@ -22,6 +22,7 @@ READ_FIRST = {
     "baseline_confusion_matrix": ["target"],
     "compare_baselines": ["target"],
     "daily_batch_scoring": ["target"],
+    "incremental_scoring_stream": ["target"],
 }
 
 
