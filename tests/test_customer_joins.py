@@ -23,6 +23,7 @@ READ_FIRST = {
     "compare_baselines": ["target"],
     "daily_batch_scoring": ["target"],
     "incremental_scoring_stream": ["target"],
+    "model_save_reload": ["target"],
 }
 
 
