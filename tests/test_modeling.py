@@ -55,6 +55,17 @@ def test_split_ignores_partitioning(spark, sf):
     assert a == b
 
 
+def test_equal_rows_are_split_without_moving_whole_rows(spark, capsys):
+    from churnlens.operators import split
+
+    rows = spark.range(20).selectExpr("'a' AS customerid", "CAST(id % 2 AS int) AS target", "repeat('x', 9) AS note")
+    got = split.stratified_split(rows)
+    for _ in range(2):  # every read finds the same rows on each side
+        assert sorted((r.target, r.split) for r in got.collect()) == [(t, s) for t in (0, 1) for s in ["test"] * 2 + ["train"] * 8]
+    got.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_folds_are_stratified(spark, sf):
     folds = modeling.stratified_cv_folds(spark, sf)
     per = {(r.fold, r.target): r["count"] for r in folds.groupBy("fold", "target").count().collect()}
