@@ -286,7 +286,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     offered = _postings(known, _levels(counts), words, percent, shards)
     postings = stored(offered.join(same.groupBy(F.col("first").alias("id")).agg(F.max("n").alias("n")), "id"), "postings")
 
-    links = spark.createDataFrame([], "a long, b long")
+    # Made without Python rows, for which executors would keep a second set of Python workers.
+    links = spark.range(0).select(F.col("id").alias("a"), F.col("id").alias("b"))
     rest, before = stored(_across(postings, None), "open-postings"), float("inf")
     for turn in range(LEADER_ROUNDS):
         to_come, rows = _pairs_to_come(_short_prefixes(rest, percent))

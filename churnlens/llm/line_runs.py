@@ -69,7 +69,9 @@ def drop_repeated_runs(
         F.col("id").alias("__id"), F.col("version").alias("__version"), F.col("lines").alias("__lines")
     )
     same = F.col("__id").eqNullSafe(docs[id_col]) & (F.col("__version") == F.xxhash64(docs[text_col]))
-    out = docs.join(gone, same, "left").withColumn(text_col, without_lines(F.col(text_col), F.col("__lines")))
+    # Marked so that a filter on the text left doesn't make Spark cut it twice, with twice the Python workers.
+    left = without_lines.asNondeterministic()(F.col(text_col), F.col("__lines"))
+    out = docs.join(gone, same, "left").withColumn(text_col, left)
     listed = [F.coalesce("__lines", F.array().cast("array<int>")).alias(removed)] if removed else []
     return out.select(*(F.col(f"`{c}`") for c in docs.columns), *listed)
 

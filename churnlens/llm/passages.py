@@ -193,7 +193,8 @@ def drop_repeated_passages(
         F.col("id").alias("__id"), F.col("version").alias("__version"), F.col("spans").alias("__spans")
     )
     same = (F.col("__id") == docs[id_col]) & (F.col("__version") == F.xxhash64(docs[text_col]))
-    joined = docs.join(gone, same, "left").withColumn("__cut", _cut(docs[text_col], F.col("__spans")))
+    # Marked so that a filter on the text left doesn't make Spark cut it twice, with twice the Python workers.
+    joined = docs.join(gone, same, "left").withColumn("__cut", _cut.asNondeterministic()(docs[text_col], F.col("__spans")))
     left = [F.col("__cut.text").alias(c) if c == text_col else docs[f"`{c}`"] for c in docs.columns]
     return joined.select(*left, *([F.col("__cut.removed").alias(removed)] if removed else []))
 

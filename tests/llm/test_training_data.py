@@ -308,3 +308,13 @@ def test_every_stage_takes_odd_and_empty_tables(spark, docs, stage):
         assert out.count() >= 0
         if stage is not corpus_pipeline.pack_sequences:
             assert out.columns == docs.columns
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.remove_repeated_lines, corpus_pipeline.remove_repeated_passages])
+def test_texts_are_cut_once_although_empty_ones_are_dropped(spark, capsys, stage):
+    rows = spark.createDataFrame([(i, text_of(1, 60), "en", "web", 0) for i in range(2)], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = stage(spark, rows, "")
+    capsys.readouterr()
+    kept.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert [r["doc_id"] for r in kept.collect()] == [0]
