@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from churnlens.operators.features import FittedFeatures
 from churnlens.plans import customer, modeling
 
 
@@ -150,3 +151,18 @@ def test_mlp_stops_early_on_validation_loss(spark, data_root):
     losses = [h[2] for h in history]
     best = losses.index(min(losses))
     assert len(history) <= best + 1 + 3
+
+
+def test_later_folds_start_from_the_first_model(spark, monkeypatch):
+    folds = spark.createDataFrame([(str(i), i % 2, i % 5 + 1) for i in range(10)], "customerid string, target int, fold int")
+    starts = []
+
+    def train(table, spec, rows, start=None):
+        starts.append(start)
+        return FittedFeatures(), None
+
+    monkeypatch.setattr(modeling, "train_logistic", train)
+    monkeypatch.setattr(modeling, "_scored", lambda model, held, spec: held)
+    monkeypatch.setattr(modeling.models, "coefficients", lambda model, catalog: [(0, "intercept", 0.5)])
+    assert modeling.score_folds(folds, 5, lambda fold, held: (fold, held.count())) == [(fold, 2) for fold in range(1, 6)]
+    assert starts == [None] + [{"intercept": 0.5}] * 4
