workbook_folder_ingest: find cells by full names

Symptom: reading a folder of workbooks spends most of its CPU in Python, several times what parsing the XML takes.
Evidence: a profile of a 10,000-row sheet shows every cell resolving two or three prefixed paths ("m:c", "m:v", "m:is") against the namespace table; parsing the XML itself is a fifth of the time.
Fix: look up rows, cells and values by their full element names, which the XML library finds directly, and look for a number only in cells that hold no inline text.
Effect: at 1 GB of input CPU 1098 -> 779 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 53 -> 41 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5730 -> 3949 s, shuffle 1.02 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.78 GB, longest task 228 -> 238 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1124 -> 804 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 54 -> 40 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -28,6 +28,9 @@ _NS = {
     "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
     "pr": "http://schemas.openxmlformats.org/package/2006/relationships",
 }
+# Full names of the elements read for every cell: found directly, where a prefixed
+# path would be resolved again on each lookup.
+_ROW, _CELL, _VALUE, _INLINE, _TEXT = (f"{{{_NS['m']}}}{name}" for name in ("row", "c", "v", "is", "t"))
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
 
@@ -40,7 +43,7 @@ def _column_index(ref: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+    return "".join([t.text or "" for t in node.iter(_TEXT)])
 
 
 def _first_sheet_path(book: zipfile.ZipFile) -> str:
@@ -64,22 +67,18 @@ def first_sheet_rows(content: bytes) -> list[list[str | None]]:
             shared = [_text(si) for si in strings.findall("m:si", _NS)]
         sheet = ElementTree.fromstring(book.read(_first_sheet_path(book)))
     rows: list[list[str | None]] = []
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
+    for row in sheet.iter(_ROW):
         cells: dict[int, str | None] = {}
-        for pos, cell in enumerate(row.findall("m:c", _NS)):
+        for pos, cell in enumerate(row.findall(_CELL)):
             ref = cell.get("r")
             idx = _column_index(ref) if ref else pos
             kind = cell.get("t")
-            value = cell.find("m:v", _NS)
             if kind == "inlineStr":
-                node = cell.find("m:is", _NS)
+                node = cell.find(_INLINE)
                 cells[idx] = _text(node) if node is not None else None
-            elif value is None or value.text is None:
-                cells[idx] = None
-            elif kind == "s":
-                cells[idx] = shared[int(value.text)]
-            else:
-                cells[idx] = value.text
+                continue
+            value = cell.findtext(_VALUE) or None
+            cells[idx] = shared[int(value)] if kind == "s" and value else value
         width = max(cells) + 1 if cells else 0
         rows.append([cells.get(i) for i in range(width)])
     return rows

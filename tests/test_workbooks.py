@@ -1,10 +1,12 @@
+import io
 import os
 import zipfile
+from xml.etree import ElementPath
 
 import pytest
 from pyspark.sql.types import StructType
 
-from churnlens.sources.workbooks import read_workbook_folder
+from churnlens.sources.workbooks import first_sheet_rows, read_workbook_folder
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -46,3 +48,29 @@ def test_a_missing_column_raises(spark, scratch_dir):
     write_workbook(os.path.join(scratch_dir, "a.xlsx"), [["id", "n"], ["a", 1]])
     with pytest.raises(Exception, match="lacks the columns"):
         read_workbook_folder(spark, scratch_dir, SCHEMA).collect()
+
+
+def test_every_form_of_cell(tmp_path):
+    write_workbook(tmp_path / "a.xlsx", [])
+    cells = [
+        '<c t="s"><v>1</v></c><c><v>2</v></c><c/>',
+        '<c r="C2" t="s"><v/></c><c r="A2" t="inlineStr"/><c r="AA2" t="str"><v>x</v></c>',
+        '<c r="B3" t="inlineStr"><is><r><t>a </t></r><r><t/></r><r><t>b</t></r></is></c><c r="A3"><f>1+1</f><v></v></c>',
+        "",
+    ]
+    book = io.BytesIO()
+    with zipfile.ZipFile(tmp_path / "a.xlsx") as frame, zipfile.ZipFile(book, "w") as out:
+        for part in ("xl/workbook.xml", "xl/_rels/workbook.xml.rels"):
+            out.writestr(part, frame.read(part))
+        out.writestr("xl/sharedStrings.xml", f"<sst {MAIN}><si><t>no</t></si><si><r><t>ye</t></r><r><t>s</t></r></si></sst>")
+        out.writestr("xl/worksheets/sheet1.xml", f"<worksheet {MAIN}><sheetData>{''.join(f'<row>{c}</row>' for c in cells)}</sheetData></worksheet>")
+    assert first_sheet_rows(book.getvalue()) == [["yes", "2", None], [None] * 26 + ["x"], [None, "a b"], []]
+
+
+def test_cells_are_found_without_resolving_paths(tmp_path, monkeypatch):
+    resolved = []
+    resolve = ElementPath.iterfind
+    monkeypatch.setattr(ElementPath, "iterfind", lambda *args: resolved.append(args) or resolve(*args))
+    write_workbook(tmp_path / "a.xlsx", [["id", "n"]] + [["a", 1]] * 100)
+    assert len(first_sheet_rows((tmp_path / "a.xlsx").read_bytes())) == 101
+    assert len(resolved) < 10
