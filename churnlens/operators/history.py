service_history: partition messages by customer once

Symptom: writing the service history shuffles over six times its input.
Evidence: the plan moves every message three times: to keep one message per customer and time, to sort all rows into ranges, and to look at the next row within each range. It also writes the sorted rows to a checkpoint in between.
Fix: partition the messages by customer once; grouping, sorting and looking at the next row all happen there, beside the snapshot's rows. Only customers with more messages than one of the shuffle's partitions should hold still go through ranges, so no task gets a large customer whole. They are found in one pass over the valid messages' customer ids, with a sketch of bounded size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 884 -> 698 s, shuffle 3.94 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.50 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 302 -> 117 MB; at 6 GB of input CPU 3081 -> 2384 s, shuffle 23.40 -> 8.52 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 8.64 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 537 -> 268 MB; with hot keys, at 1 GB of input CPU 756 -> 814 s, shuffle 3.94 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.50 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 117 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.columns import col
 from churnlens.operators.changefeed import after_image, instant_literal, rejection_reason, service_columns
-from churnlens.operators.ordered import following
+from churnlens.operators.ordered import following, large_groups
 from churnlens.spec import DEFAULT_SPEC, DatasetSpec
 
 
@@ -31,13 +31,13 @@ def service_periods(services: DataFrame, feed: DataFrame, spec: DatasetSpec = DE
     Every valid message ends the period before it, and an upsert starts one of
     its own. Of messages equal in customer and time only the largest
     ``update_id`` counts. ``valid_to`` is exclusive and null while open.
+
+    Messages are partitioned by customer once, for all steps. The few customers
+    with more messages than a task should hold are cut into slices of time.
     """
     cols = service_columns(spec)
     fields = ["update_id", "op", *cols]
-    # The largest message per instant, combined in each task: copies and ties never move.
-    image = after_image(feed.where(rejection_reason(spec).isNull()), spec)
-    changes = image.groupBy(spec.key, "effective_at").agg(F.max(F.struct(*fields)).alias("m"))
-    changes = changes.select(spec.key, F.col("effective_at").alias("valid_from"), *(F.col(f"m.{c}").alias(c) for c in fields))
+    changes = after_image(feed.where(rejection_reason(spec).isNull()), spec).withColumnRenamed("effective_at", "valid_from")
     start = first_services(services, spec).select(
         spec.key,
         F.lit(None).cast("timestamp").alias("valid_from"),
@@ -45,8 +45,21 @@ def service_periods(services: DataFrame, feed: DataFrame, spec: DatasetSpec = DE
         F.lit("upsert").alias("op"),
         *cols,
     )
-    events = following(start.unionByName(changes), [spec.key], ["valid_from"], "valid_from", "valid_to")
-    return events.where("op != 'delete'").select(spec.key, "valid_from", "valid_to", "update_id", *cols)
+
+    def periods(start: DataFrame, changes: DataFrame, whole_groups: bool) -> DataFrame:
+        # Only the start of a customer has no time, so it is never grouped with a message.
+        events = start.unionByName(changes).groupBy(spec.key, "valid_from").agg(F.max(F.struct(*fields)).alias("m"))
+        events = events.select(spec.key, "valid_from", *(F.col(f"m.{c}").alias(c) for c in fields))
+        events = following(events, [spec.key], ["valid_from"], "valid_from", "valid_to", whole_groups=whole_groups)
+        return events.where("op != 'delete'").select(spec.key, "valid_from", "valid_to", "update_id", *cols)
+
+    busy = large_groups(changes, spec.key)
+    if not busy:
+        return periods(start, changes.repartition(spec.key), True)
+    is_busy = F.coalesce(F.col(spec.key).isin(busy), F.lit(False))
+    others = periods(start.where(~is_busy), changes.where(~is_busy).repartition(spec.key), True)
+    # Copies and ties of a busy customer's messages are combined in each task, before any move.
+    return others.union(periods(start.where(is_busy), changes.where(is_busy), False))
 
 
 def known_states(

@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.functions.columns import quote
+
 _SLICE = "__slice"
 
 
@@ -63,14 +65,32 @@ def row_numbers(df: DataFrame, order_by: list[Column], name: str = "rank") -> Da
     return running_totals(df, order_by, {name: F.lit(1).cast("long")})
 
 
-def following(df: DataFrame, group_by: list[str], order_by: list[str], value: str, name: str, slices: int | None = None) -> DataFrame:
+def large_groups(df: DataFrame, group: str, slices: int | None = None) -> list:
+    """The values of ``group`` that hold more rows than one of ``slices`` equal parts of ``df``.
+
+    There are fewer of them than slices, at any data size. Each task counts in
+    a sketch of bounded size, so a group close to the limit may fall on either side.
+    """
+    n = slices or slice_count(df)
+    found = df.agg(F.count(F.lit(1)).alias("n_rows"), F.expr(f"approx_top_k({quote(group)}, {n}, {4 * n})").alias("top")).first()
+    return [g["item"] for g in found["top"] or [] if g["count"] * n > found["n_rows"]]
+
+
+def following(
+    df: DataFrame, group_by: list[str], order_by: list[str], value: str, name: str, slices: int | None = None, whole_groups: bool = False
+) -> DataFrame:
     """``df`` with ``name``: the ``value`` of the next row of the same group.
 
     Rows of a group follow each other by ``order_by`` (ascending, nulls
     first); the last one gets NULL. A group may hold any share of the rows,
     since slices of the order cut through it: a slice's last row takes its
     value from the first row of the next slice that has any.
+
+    With ``whole_groups`` a task reads each group whole. Rows that are already
+    partitioned by group then stay where they are, but no group may be large.
     """
+    if whole_groups:
+        return df.select("*", F.lead(value).over(Window.partitionBy(*group_by).orderBy(*order_by)).alias(name))
     keys = [*group_by, *order_by]
     ranged = (
         df.repartitionByRange(slices or slice_count(df), *keys).withColumn(_SLICE, F.spark_partition_id()).checkpoint(eager=True)

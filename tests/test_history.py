@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens.operators import history
-from churnlens.operators.ordered import following
+from churnlens.operators.ordered import following, large_groups
 from churnlens.plans import changefeed
 from churnlens.plans import history as jobs
 from tests.oracle import assert_same, duck
@@ -71,3 +71,41 @@ def test_one_busy_customer_and_late_messages(spark):
     # What arrives after the instants changes labels only.
     earlier = history.known_states(services, messages.where("loaded_at <= '2025-12-01'"), cutoffs, timedelta(days=30))
     assert known.drop("label").exceptAll(earlier.drop("label")).isEmpty() and earlier.agg(F.max("label")).first()[0] == 0
+
+
+# Made up for the test: ids that repeat or are missing, ties, copies, and messages that break a rule.
+ODD_SERVICES = [(None, "x", *[None] * 7), ("a", "z", *[None] * 7), ("a", "b", *[None] * 7), ("a", None, *[None] * 7), ("c", None, *[None] * 7)]
+ODD_MESSAGES = [
+    (1, "a", "upsert", 5, "one"), (2, "a", "upsert", 5, "two"), (2, "a", "upsert", 5, "two"), (3, "a", "delete", 2, None), (4, "c", "delete", 1, None),
+    (5, "new", "upsert", 3, None), (6, None, "upsert", 3, "lost"), (7, "c", "UPSERT", 3, "bad"), (8, "c", "upsert", None, "never"), (9, "A", "delete", 3, None),
+]
+ODD_PERIODS = {(None, None, None, None, "x"), ("a", None, 2, None, "b"), ("a", 5, None, 2, "two"), ("c", None, 1, None, None), ("new", 3, None, 5, None)}
+
+
+@pytest.mark.parametrize("busy", [0, 3_000])
+def test_odd_rows_with_and_without_a_busy_customer(spark, busy):
+    day = lambda n: None if n is None else datetime(2025, 10, 1) + timedelta(days=n)
+    many = [(100 + i, f"id{i}", "upsert", 1, None) for i in range(500)] + [(1_000 + i, "busy", "upsert", i, None) for i in range(busy)]
+    feed = spark.createDataFrame([(i, who, op, day(at), day(at), contract, *[None] * 7) for i, who, op, at, contract in ODD_MESSAGES + many], FEED)
+    periods = history.service_periods(spark.createDataFrame(ODD_SERVICES, SERVICES), feed)
+    rows = [(r.customerid, r.valid_from, r.valid_to, r.update_id, r.contract) for r in periods.collect()]
+    assert len(rows) == len(set(rows)) == len(ODD_PERIODS) + len(many)
+    assert {r for r in rows if r[3] is None or r[3] < 100} == {(who, day(start), day(end), i, contract) for who, start, end, i, contract in ODD_PERIODS}
+    assert {r[1:3] for r in rows if r[0] == "busy"} == {(day(i), day(i + 1) if i + 1 < busy else None) for i in range(busy)}
+
+
+def test_messages_move_once(spark, capsys):
+    start = datetime(2025, 10, 1)
+    feed = spark.createDataFrame([(i, f"id{i}", "upsert", start, start, *[None] * 8) for i in range(500)], FEED)
+    periods = history.service_periods(spark.createDataFrame(ODD_SERVICES, SERVICES), feed)
+    periods.explain()
+    plan = capsys.readouterr().out
+    # One exchange for the messages and one for the snapshot, both by customer.
+    assert plan.count("Exchange hashpartitioning(customerid") == plan.count("Exchange ") == 2
+
+
+def test_large_groups(spark):
+    rows = [("big",)] * 400 + [(None,)] * 10 + [(f"small{i}",) for i in range(600)]
+    assert large_groups(spark.createDataFrame(rows, "`a b` string").repartition(7), "a b", 4) == ["big"]
+    assert large_groups(spark.createDataFrame(rows, "g string"), "g", 2) == []
+    assert large_groups(spark.createDataFrame([], "g string"), "g") == []
