cleaned_customer_table: compare only rows of repeated customers

Symptom: writing the cleaned customer table shuffles about ten times its input.
Evidence: over half of that comes from removing duplicates: every joined row is sent out again with all its columns, though most customers have one row and equal rows always belong to one customer.
Fix: mark the rows of customers with several rows right after the joins, where each customer's rows lie together and in order, so marking needs no shuffle or sort. Only marked rows are then compared. Customers that hold more than a partition's share of a source are marked without reading their rows into one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 834 -> 859 s, shuffle 3.07 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.27 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 352 -> 302 MB; at 6 GB of input CPU 3338 -> 3319 s, shuffle 17.19 -> 8.47 GB, spill 6.99 -> 0.00 GB, read 5.40 -> 7.67 GB, longest task 54 -> 60 s, peak JVM execution memory of a task 1376 -> 185 MB; with hot keys, at 1 GB of input CPU 854 -> 883 s, shuffle 3.06 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.27 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 352 -> 302 MB.

@@ -35,6 +35,13 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def unsigned_zero(df: DataFrame) -> DataFrame:
+    """Turn -0.0 into 0.0 in every floating-point column, as grouping and ``distinct`` do."""
+    return df.select(
+        *(F.when(col(f.name) == 0, F.lit(0).cast(f.dataType)).otherwise(col(f.name)).alias(f.name) if is_floating(f.dataType) else col(f.name) for f in df.schema.fields)
+    )
+
+
 def quote(name: str) -> str:
     """Back-quote a column name so that dots and spaces are taken literally."""
     return "`" + name.replace("`", "``") + "`"

@@ -76,6 +76,20 @@ def large_groups(df: DataFrame, group: str, slices: int | None = None) -> list:
     return [g["item"] for g in found["top"] or [] if g["count"] * n > found["n_rows"]]
 
 
+def mark_repeated(df: DataFrame, key: str, name: str, large: list) -> DataFrame:
+    """``df`` with ``name``: whether the row shares its ``key`` with another one.
+
+    Rows that are already partitioned and sorted by key, as after a merge join,
+    stay where they are. Keys in ``large`` are marked without a look at their rows,
+    since a task would have to hold all rows of a key.
+    """
+    several = F.count(F.lit(1)).over(Window.partitionBy(key)) > 1
+    if not large:
+        return df.select("*", several.alias(name))
+    is_large = F.coalesce(F.col(key).isin(large), F.lit(False))
+    return df.where(~is_large).select("*", several.alias(name)).union(df.where(is_large).select("*", F.lit(True).alias(name)))
+
+
 def following(
     df: DataFrame, group_by: list[str], order_by: list[str], value: str, name: str, slices: int | None = None, whole_groups: bool = False
 ) -> DataFrame:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from churnlens.functions.columns import unsigned_zero
 from churnlens.operators import rules
 from churnlens.operators.joins import joined_row_counts
+from churnlens.operators.ordered import large_groups, mark_repeated
 from churnlens.plans.customer import CUSTOMER_TABLE_SQL, customer_table, write_customer_table
 from churnlens.session import run_folder
 from churnlens.sources.tables import load_tables
@@ -38,11 +41,19 @@ def cleaned_customer_table(spark: SparkSession, data_dir: str, out_dir: str | No
     Values that break a domain rule become NULL, and rows equal in every
     column are kept once. The folder holds the ``customers`` and, for each
     value taken out, its customer, column and rule under ``blanked_values``.
+
+    Equal rows belong to one customer, so only customers with several rows are
+    compared. They are marked while the joins still hold each customer's rows together.
     """
     out_dir = out_dir or run_folder(spark, "cleaned_customer_table")
-    table = write_customer_table(customer_table(spark, data_dir), out_dir + "/before")
+    key, repeated = DEFAULT_SPEC.key, "__repeated"
+    keyed = [source.select(key) for source in load_tables(spark, data_dir).values() if key in source.columns]
+    large = {customer for source in keyed for customer in large_groups(source, key)}
+    table = write_customer_table(mark_repeated(customer_table(spark, data_dir), key, repeated, [*large]), out_dir + "/before")
     rules.broken_values(table).write.mode("overwrite").parquet(out_dir + "/blanked_values")
-    return write_customer_table(rules.without_broken_values(table).distinct(), out_dir + "/customers")
+    cleaned = rules.without_broken_values(table)
+    single = unsigned_zero(cleaned.where(~F.col(repeated)))
+    return write_customer_table(single.union(cleaned.where(repeated).distinct()).drop(repeated), out_dir + "/customers")
 
 
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
